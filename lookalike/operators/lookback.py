@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from lookalike.operators.household import BAL, HH
 
-ONE_MONTH = F.expr("INTERVAL 1 MONTH")
-
-
 def anchors_of(openings: DataFrame) -> DataFrame:
     """Distinct ``(ip_id, anchor_date)`` of the clean product openings."""
     return openings.select("ip_id", F.col("open_date").alias("anchor_date")).distinct()
@@ -28,7 +25,7 @@ def anchors_of(openings: DataFrame) -> DataFrame:
 
 def _months_touched(lower_exclusive: Column, upper: Column) -> Column:
     """First days of every month overlapping ``(lower_exclusive, upper]``."""
-    return F.explode(F.sequence(F.trunc(F.date_add(lower_exclusive, 1), "month"), F.trunc(upper, "month"), ONE_MONTH))
+    return F.explode(F.sequence(F.trunc(F.date_add(lower_exclusive, 1), "month"), F.trunc(upper, "month"), F.expr("INTERVAL 1 MONTH")))
 
 
 def hh_lookback_balance(snapshots: DataFrame, openings: DataFrame, months=(1, 3, 6)) -> DataFrame:
