@@ -30,8 +30,12 @@ def parse_date_text(col: Column | str) -> Column:
     ``20230115``, ``2023-1-5``, ``2023-02-30``, blanks and NULL all give NULL;
     ANSI mode stays on because ``try_to_date`` never raises.
     """
-    text = strip_white_space(col)
-    return F.when(text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
+    raw = F.col(col) if isinstance(col, str) else col
+    text = strip_white_space(raw)
+    # Most texts are already clean; only the others pay for the white-space regex.
+    return F.when(raw.rlike(_ISO_DATE), raw.try_cast("date")).otherwise(
+        F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    )
 
 
 def zero_if_null(col: Column) -> Column:

@@ -259,3 +259,10 @@ def encode_categories(spark: SparkSession, root: str) -> DataFrame:
     split = sampling.holdout_split(recommendation_training_table(spark, root), 0.2)
     train = modeling.prepare_features(split.where("part = 'train'").drop("part"))
     return modeling.encode_categories(train, modeling.categorical_columns(train))
+
+
+def product_feature_table(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Product features at one cutoff: the point-in-time table with one anchor per product."""
+    snaps = inputs.clean_snapshots(spark, root)
+    anchors = snaps.select("prd_name").distinct().withColumn("anchor_date", F.lit(household.as_date(as_of)))
+    return product.product_feature_table_asof(snaps, anchors)

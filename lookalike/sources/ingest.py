@@ -7,7 +7,7 @@ rows with a ``reason``. Both are lazy; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lookalike.functions import parse_date_text, strip_white_space
@@ -54,15 +54,13 @@ def latest_load_per_account_day(typed: DataFrame) -> DataFrame:
 
     Ties on ``load_ts`` go to the higher current balance, then the higher ledger
     balance (NULL lowest), then the remaining columns, so the winner never
-    depends on input order. A ``max`` over a struct is a plain aggregate with a
-    map-side partial step, so exact reloads collapse before the shuffle.
+    depends on input order. One shuffle on the key and a first-row-per-group
+    window, which Spark plans with a group limit ahead of the window.
     """
     rest = [c for c in SNAPSHOT_COLUMNS if c not in SNAPSHOT_KEY + SNAPSHOT_PRECEDENCE]
-    order = SNAPSHOT_PRECEDENCE + rest
-    winner = typed.groupBy(*SNAPSHOT_KEY).agg(F.max(F.struct(*order)).alias("w"))
-    return winner.select(
-        *[F.col(c) if c in SNAPSHOT_KEY else F.col(f"w.{c}").alias(c) for c in SNAPSHOT_COLUMNS]
-    )
+    order = [F.col(c).desc_nulls_last() for c in SNAPSHOT_PRECEDENCE + rest]
+    w = Window.partitionBy(*SNAPSHOT_KEY).orderBy(*order)
+    return typed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).select(*SNAPSHOT_COLUMNS)
 
 
 def ingest_account_snapshots(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -74,15 +72,18 @@ def ingest_account_snapshots(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     Text, NULLs and balances are left exactly as loaded.
     """
     raw = raw.select(*SNAPSHOT_COLUMNS)
-    bad = parse_date_text("business_date").isNull()
-    quarantine = _quarantine(
-        raw,
-        bad,
-        F.when(F.col("business_date").isNull(), F.lit("missing business_date")).otherwise(
-            F.lit("unreadable business_date")
-        ),
+    parsed = raw.withColumn("_bd", parse_date_text("business_date"))
+    quarantine = parsed.where(F.col("_bd").isNull()).drop("_bd").withColumn(
+        "reason",
+        F.when(F.col("business_date").isNull(), F.lit("missing business_date")).otherwise(F.lit("unreadable business_date")),
     )
-    typed = type_snapshots(raw.where(~bad))
+    typed = parsed.where(F.col("_bd").isNotNull()).withColumns(
+        {
+            "business_date": F.col("_bd"),
+            "open_date": parse_date_text("open_date"),
+            "close_date": parse_date_text("close_date"),
+        }
+    ).drop("_bd")
     return latest_load_per_account_day(typed), quarantine
 
 
@@ -181,20 +182,23 @@ def load_product_map(raw: DataFrame) -> DataFrame:
 
     Names are matched exactly (case and blanks matter). Exact duplicates
     collapse. A key with two different targets raises ``ProductMapConflict``
-    naming the key, before any job uses the map. The map is a small dimension,
-    so the check and the size bound run eagerly on it.
+    naming the key, before any job uses the map. The map is a small dimension:
+    its distinct pairs are read once (at most ``MAX_PRODUCT_MAP_ROWS``, else
+    the load fails) and returned as a local relation, which every job
+    broadcasts without scanning the source again.
     """
     pairs = raw.select("prd_name", "standardized_prd_name").distinct()
-    conflicts = (
-        pairs.groupBy("prd_name").agg(F.count("*").alias("targets")).where("targets > 1").limit(5).collect()
-    )
+    rows = pairs.limit(MAX_PRODUCT_MAP_ROWS + 1).collect()
+    if len(rows) > MAX_PRODUCT_MAP_ROWS:
+        raise ValueError(f"product_map has more than the {MAX_PRODUCT_MAP_ROWS} rows the jobs broadcast")
+    targets: dict = {}
+    for r in rows:
+        targets.setdefault(r["prd_name"], set()).add(r["standardized_prd_name"])
+    conflicts = sorted(k for k, v in targets.items() if len(v) > 1)
     if conflicts:
-        names = ", ".join(repr(r["prd_name"]) for r in conflicts)
-        raise ProductMapConflict(f"product_map has keys with two targets: {names}")
-    n = pairs.count()
-    if n > MAX_PRODUCT_MAP_ROWS:
-        raise ValueError(f"product_map has {n} rows, more than the {MAX_PRODUCT_MAP_ROWS} the jobs broadcast")
-    return pairs
+        raise ProductMapConflict(f"product_map has keys with two targets: {', '.join(map(repr, conflicts))}")
+    ordered = sorted((r["prd_name"], r["standardized_prd_name"]) for r in rows)
+    return raw.sparkSession.createDataFrame(ordered, "prd_name string, standardized_prd_name string")
 
 
 def standardize_products(df: DataFrame, product_map: DataFrame, col: str = "prd_name", out: str = "product_std") -> DataFrame:
