@@ -71,7 +71,10 @@ def ingest_account_snapshots(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     one row per account and day survives (see ``latest_load_per_account_day``).
     Text, NULLs and balances are left exactly as loaded.
     """
-    raw = raw.select(*SNAPSHOT_COLUMNS)
+    # The deduplication needs rows clustered by account; shuffling on ar_id
+    # first also spreads the date parsing over the reducers, and an account has
+    # at most a few rows per day, so the key cannot be hot.
+    raw = raw.select(*SNAPSHOT_COLUMNS).repartition("ar_id")
     parsed = raw.withColumn("_bd", parse_date_text("business_date"))
     quarantine = parsed.where(F.col("_bd").isNull()).drop("_bd").withColumn(
         "reason",
