@@ -97,3 +97,38 @@ def member_projection(spark: SparkSession, root: str, as_of: str = "2023-12-31",
     fit = prospects.cluster_members(members, features, k=10)
     assigned = fit.model.transform(members).select(prospects.HH, *features, "cluster_id")
     return prospects.pca_projection(prospects.scaled_array(fit, assigned), fit)
+
+
+def prospect_backtest(
+    spark: SparkSession,
+    root: str,
+    cutoffs=("2023-06-30", "2023-12-31"),
+    months: int = 6,
+    min_precision: float = 0.75,
+    min_recall: float = 0.65,
+) -> DataFrame:
+    """Monthly backtest: each cutoff's lists against the next ``months`` of conversions.
+
+    One row per cutoff with list precision and recall, their change from the
+    previous cutoff, alert flags when a metric is not above its threshold, and
+    the mean and variance of the listed prospects' similarity scores. The
+    driver loops over cutoffs only; each cutoff is its own distributed job.
+    """
+    from lookalike.operators import monitoring
+
+    snaps, segs = inputs.clean_snapshots(spark, root), inputs.clean_segments(spark, root)
+    lists, actual = [], []
+    for cutoff in cutoffs:
+        as_of = household.as_date(cutoff)
+        listed, _ = prospect_lists(spark, root, as_of)
+        lists.append(listed.withColumn("as_of", F.lit(as_of)))
+        actual.append(segments.valid_conversions(snaps, segs, as_of, months).withColumn("as_of", F.lit(as_of)))
+    all_lists, all_actual = lists[0], actual[0]
+    for more in lists[1:]:
+        all_lists = all_lists.unionByName(more)
+    for more in actual[1:]:
+        all_actual = all_actual.unionByName(more)
+    quality = prospects.list_quality_by_period(all_lists, all_actual)
+    alerts = monitoring.backtest_alerts(quality, "as_of", min_precision, min_recall)
+    stability = monitoring.score_stability(all_lists, "as_of")
+    return alerts.join(stability, "as_of").orderBy("as_of")
