@@ -28,6 +28,7 @@ def test_parse_date_text_is_strict(spark):
 
 
 def test_snapshots_keep_latest_load_and_quarantine_bad_days(spark):
+    # Made-up rows for the test, with deliberately malformed dates.
     rows = [
         snap(1, "2023-01-02", 1, bal=5.0),
         snap(1, "2023-01-02", 1, bal=5.0),            # exact reload
@@ -57,6 +58,7 @@ def test_snapshot_dedup_ignores_partitioning(spark, sf0001):
 
 
 def test_transactions_collapse_reloads_but_keep_distinct_rows(spark):
+    # Made-up rows for the test; "bad" is a deliberately unreadable date.
     schema = ("ip_id long, ods_business_dt string, transfer_outgoing_cnt long, mortgage_outgoing_cnt long, "
               "transfer_outgoing_amt double, mortgage_outgoing_amt double, load_ts timestamp")
     t0, t1 = dt.datetime(2023, 1, 2), dt.datetime(2023, 1, 5)
@@ -73,6 +75,7 @@ def test_transactions_collapse_reloads_but_keep_distinct_rows(spark):
 
 
 def test_openings_quarantine_and_distinct(spark):
+    # Made-up rows for the test, with a deliberately impossible month and label.
     schema = ("ip_id long, segmt_prod_type string, business_date string, open_date string, "
               "one_year_before_open_date string, flag long, balance double")
     rows = [

@@ -9,6 +9,7 @@ def test_terms_and_presence(spark):
     terms = spark.createDataFrame([("\ta.c ",), ("a.c",), ("ABC",), ("bc",), ("",), (None,), (" x y ",)], "`values` string")
     t = search.normalize_terms(terms)
     assert sorted(r.term for r in t.collect()) == ["ABC", "a.c", "bc", "x y"]
+    # Made-up files for the test; one holds deliberately invalid UTF-8 bytes.
     files = spark.createDataFrame(
         [("d/abc.txt", bytearray(b"abc")), ("d/terms.csv", bytearray(b"ABC")), ("d/bin", bytearray(b"\xff\xfeABC")),
          ("d/empty", bytearray(b"")), ("d/two", bytearray("x y\nz\n".encode()))],

@@ -11,6 +11,7 @@ def same(a, b):
 
 
 def test_merge_in_any_order_and_twice(spark, tmp_run):
+    # Made-up rows for the test, one with a deliberately unreadable date.
     rows = [snap(1, "2023-01-02", 1, bal=1.0), snap(1, "2023-01-02", 5, bal=2.0), snap(2, "2023-01-03", 2),
             snap(3, "2023-01-03", 7, bal=9.0), snap(3, "bad", 8), snap(1, "2023-01-02", 3, bal=3.0)]
     raw = spark.createDataFrame(rows, SNAP_SCHEMA)
