@@ -22,7 +22,9 @@ SKETCH = 6
 
 def _with_shingles(df: DataFrame, key: str) -> DataFrame:
     """``(key, shingles)``: hashes of each five lower-cased words in a row, null for shorter texts."""
-    words = with_computed(df.select(key, "text"), "words", F.array_remove(F.split(F.lower("text"), r"[\x09-\x0D\x20]+"), ""))
+    plain = F.translate(F.lower("text"), "\t\n\x0b\x0c\r", " " * 5)
+    words = F.array_remove(F.transform(F.split(plain, " "), lambda w: F.xxhash64(w)), F.xxhash64(F.lit("")))
+    words = with_computed(df.select(key, "text"), "words", words)
     starts = F.when(F.size("words") >= SHINGLE_WORDS, F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS))
     hashed = F.transform(starts, lambda i: F.xxhash64(*(F.get("words", i + j) for j in range(SHINGLE_WORDS))))
     return words.select(key, hashed.alias("shingles"))
@@ -47,13 +49,14 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     sketches = staged(sketches.select("item_id", "hash"), "sketches")
     highest = ceilings.agg(F.max("ceiling")).first()[0]
 
+    # An outer explode, as Spark filters an inner one by size first and so computes the arrays twice.
     known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     low = F.filter("shingles", lambda h: h <= F.lit(highest).cast("long"))
-    looked_up = _with_shingles(known, "doc_id").select("doc_id", F.explode(low).alias("hash"))
+    looked_up = _with_shingles(known, "doc_id").select("doc_id", F.explode_outer(low).alias("hash"))
     candidates = staged(looked_up.join(sketches, "hash").select("doc_id", "item_id").distinct(), "candidates")
 
     texts = known.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
-    found = _with_shingles(texts, "doc_id").select("doc_id", F.explode("shingles").alias("hash"))
+    found = _with_shingles(texts, "doc_id").select("doc_id", F.explode_outer("shingles").alias("hash"))
     full = grouped.select("item_id", F.size("hashes").alias("size"), F.explode("hashes").alias("hash"))
     shared = found.join(full, "hash").distinct().groupBy("doc_id", "item_id").agg((F.count("*") / F.first("size")).alias("containment"))
     return shared.where(F.col("containment") >= containment)

@@ -54,7 +54,7 @@ def _prefixes(docs: DataFrame, min_words: int) -> DataFrame:
         return F.coalesce(*runs)
 
     both = F.transform("p0", lambda x, i: F.array_distinct(F.array(shortest(i, False), shortest(i, True))))
-    rows = named.select("doc_id", "version", F.explode(F.flatten(both)).alias("run"))
+    rows = named.select("doc_id", "version", F.explode_outer(F.flatten(both)).alias("run"))
     return rows.where("run IS NOT NULL").select("doc_id", "version", "run.name", "run.start", "run.lines").distinct()
 
 
