@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 from lookalike.llm.frames import staged
 
 BLOCK_WORDS = 32
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 250_000
 MAX_REPEATS = 3
 
 

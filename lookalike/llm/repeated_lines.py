@@ -35,23 +35,30 @@ def _doubled(level: str, length: int):
 def _prefixes(docs: DataFrame, min_words: int) -> DataFrame:
     """``(doc_id, version, name, start, lines)``: for each line, the shortest named runs of enough words that start or end there.
 
-    A longer repeated run is the union of such runs, so they decide which lines go. Doubling ends
-    where even runs of one-word lines have enough words.
+    A longer repeated run is the union of such runs, so they decide which lines go. A run of any
+    length is named by doubled prefixes laid end to end. Runs of up to ``2 * min_words`` lines are
+    tried, which is enough where every other line is blank and the rest hold one word each.
     """
     word_count = lambda line: F.regexp_count(line, F.lit(r"[^\x09-\x0D\x20]+"))
     level = F.transform(_lines("text"), lambda x: F.struct(F.xxhash64(F.rtrim(x)).alias("name"), word_count(x).alias("words")))
     named = with_computed(docs.select("doc_id", F.xxhash64("text").alias("version"), "text"), "p0", level).drop("text")
-    top = max(min_words - 1, 0).bit_length()
+    longest = 2 * min_words
+    top = longest.bit_length() - 1
     for j in range(top):
         named = with_computed(named, f"p{j + 1}", F.transform(f"p{j}", _doubled(f"p{j}", 1 << j)))
 
+    def run(start, lines):
+        parts, at = [], 0
+        for j in reversed(range(top + 1)):
+            if lines >> j & 1:
+                parts.append(F.get(F.col(f"p{j}"), start + at))
+                at += 1 << j
+        name = parts[0]["name"] if len(parts) == 1 else F.xxhash64(*(p["name"] for p in parts))
+        found = F.struct(name.alias("name"), start.alias("start"), F.lit(lines).alias("lines"))
+        return F.when(sum((p["words"] for p in parts[1:]), parts[0]["words"]) >= min_words, found)
+
     def shortest(i, ends_here):
-        runs = []
-        for j in range(top + 1):
-            start = i - ((1 << j) - 1) if ends_here else i
-            run = F.get(F.col(f"p{j}"), start)
-            runs.append(F.when(run["words"] >= min_words, F.struct(run["name"].alias("name"), start.alias("start"), F.lit(1 << j).alias("lines"))))
-        return F.coalesce(*runs)
+        return F.coalesce(*(run(i - (n - 1) if ends_here else i + 0, n) for n in range(1, longest + 1)))
 
     both = F.transform("p0", lambda x, i: F.array_distinct(F.array(shortest(i, False), shortest(i, True))))
     rows = named.select("doc_id", "version", F.explode_outer(F.flatten(both)).alias("run"))
