@@ -68,7 +68,8 @@ def product_running_balance(openings: DataFrame, months=(1, 2, 6, 12)) -> DataFr
             F.min(f"_m{n}").over(run).alias(f"running_balance_min_{n}m"),
         ]
     running = daily.select(OPENING_KEY, "business_date", *cols)
-    return openings.join(running, [OPENING_KEY, "business_date"], "left")
+    added = [c for c in running.columns if c not in openings.columns]
+    return openings.join(running, [OPENING_KEY, "business_date"], "left").select(*openings.columns, *added)
 
 
 def prior_products(openings: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def split_population(
 
     A household is a member when it has a member month dated ``<= as_of``
     (and, with ``lookback_months``, after ``as_of`` minus that many months). Its
-    population is the wealth segment of its latest such month, or
+    population is the member segment of its latest such month, or
     ``member_unsegmented`` when that month has none.
     """
     as_of = as_date(as_of)
@@ -34,7 +34,7 @@ def split_population(
         months = months.where(F.col("business_date") > F.add_months(F.lit(as_of), -lookback_months))
     last = months.groupBy(HH).agg(
         F.max("business_date").alias("last_member_month"),
-        F.max_by("wealth_segment", "business_date").alias("_segment"),
+        F.max_by("member_segment", "business_date").alias("_segment"),
     )
     out = spine.join(last, HH, "left")
     population = (

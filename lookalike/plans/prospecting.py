@@ -1,6 +1,6 @@
-"""Monthly look-alike prospect lists per wealth segment, and their backtest.
+"""Monthly look-alike prospect lists per member segment, and their backtest.
 
-Members of each wealth segment are clustered on the household feature table;
+Members of each member segment are clustered on the household feature table;
 eligible candidates are scored by cosine similarity to the nearest centroid and
 the top ``n`` per segment form the list. The feature table is checkpointed
 once, since every fit and every score reads it.
@@ -29,7 +29,7 @@ def prospect_lists(
     seed: int = 42,
     features: list[str] | None = None,
 ) -> tuple[DataFrame, dict]:
-    """Top ``n`` eligible candidates per wealth segment, with their cluster's profile.
+    """Top ``n`` eligible candidates per member segment, with their cluster's profile.
 
     Returns the list and the fitted models by segment. A segment with fewer
     members than ``k`` gets as many clusters as it has members.
@@ -52,6 +52,8 @@ def prospect_lists(
         profile = prospects.cluster_profile(assigned)
         scored = prospects.nearest_cluster(prospects.cosine_scores(prospects.scaled_array(fit, candidates), fit.centroids))
         lists.append(prospects.top_prospects(scored, profile, n).withColumn("segment", F.lit(segment)))
+    if not lists:
+        raise ValueError(f"no segment has members on {as_of}")
     out = lists[0]
     for more in lists[1:]:
         out = out.unionByName(more)
@@ -86,17 +88,26 @@ def prospect_list_quality(spark: SparkSession, root: str, as_of: str = "2023-12-
     return prospects.list_precision_recall(listed, actual)
 
 
-def member_projection(spark: SparkSession, root: str, as_of: str = "2023-12-31", segment: str = "affluent") -> DataFrame:
-    """Two principal coordinates of one segment's members, with their clusters."""
+def member_projection(spark: SparkSession, root: str, as_of: str = "2023-12-31") -> DataFrame:
+    """Two principal coordinates of every member, with its segment and its cluster in that segment."""
     ensure_checkpoint_dir(spark)
     snaps, segs = inputs.clean_snapshots(spark, root), inputs.clean_segments(spark, root)
     table = household.household_feature_table(snaps, inputs.product_map(spark, root), as_of).checkpoint()
     population = segments.split_population(snaps, segs, as_of)
-    members = table.join(population.where(F.col("population") == segment).select(prospects.HH), prospects.HH, "left_semi")
     features = household.feature_columns(table)
-    fit = prospects.cluster_members(members, features, k=10)
-    assigned = fit.model.transform(members).select(prospects.HH, *features, "cluster_id")
-    return prospects.pca_projection(prospects.scaled_array(fit, assigned), fit)
+    out = None
+    for segment in SEGMENTS:
+        members = table.join(population.where(F.col("population") == segment).select(prospects.HH), prospects.HH, "left_semi")
+        size = members.count()
+        if size == 0:
+            continue
+        fit = prospects.cluster_members(members, features, k=min(10, size))
+        assigned = fit.model.transform(members).select(prospects.HH, *features, "cluster_id")
+        projected = prospects.pca_projection(prospects.scaled_array(fit, assigned), fit).withColumn("segment", F.lit(segment))
+        out = projected if out is None else out.unionByName(projected)
+    if out is None:
+        raise ValueError(f"no segment has members on {as_of}")
+    return out
 
 
 def prospect_backtest(

@@ -31,7 +31,7 @@ OPENING_COLUMNS = [
     "ip_id", "segmt_prod_type", "business_date", "open_date",
     "one_year_before_open_date", "flag", "balance",
 ]
-SEGMENT_COLUMNS = ["hh_id_in_wh", "business_date", "seg_code", "is_member", "wealth_segment"]
+SEGMENT_COLUMNS = ["hh_id_in_wh", "business_date", "seg_code", "is_member", "member_segment"]
 
 
 def _quarantine(raw: DataFrame, bad: F.Column, reason: F.Column) -> DataFrame:
@@ -160,13 +160,13 @@ def ingest_segment_history(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         month.alias("business_date"),
         code.alias("seg_code"),
         (~code.startswith("NON_")).alias("is_member"),
-        F.lower(strip_white_space("wealth_segment")).alias("wealth_segment"),
+        F.lower(strip_white_space("wealth_segment")).alias("member_segment"),
     )
     clean = typed.groupBy("hh_id_in_wh", "business_date").agg(
         F.max("is_member").alias("is_member"),
         F.max(F.when(F.col("is_member"), F.col("seg_code"))).alias("member_code"),
         F.max("seg_code").alias("any_code"),
-        F.max(F.when(F.col("is_member"), F.col("wealth_segment"))).alias("wealth_segment"),
+        F.max(F.when(F.col("is_member"), F.col("member_segment"))).alias("member_segment"),
     )
     clean = clean.withColumn("seg_code", F.coalesce("member_code", "any_code"))
     return clean.select(*SEGMENT_COLUMNS), quarantine
@@ -176,43 +176,30 @@ class ProductMapConflict(ValueError):
     """A detailed product name maps to two different standard names."""
 
 
-# Largest mapping the jobs accept; it is broadcast to every task.
-MAX_PRODUCT_MAP_ROWS = 100_000
-
-
 def load_product_map(raw: DataFrame) -> DataFrame:
     """Validated detailed-to-standard product mapping, one row per ``prd_name``.
 
     Names are matched exactly (case and blanks matter). Exact duplicates
     collapse. A key with two different targets raises ``ProductMapConflict``
-    naming the key, before any job uses the map. The map is a small dimension:
-    its distinct pairs are read once (at most ``MAX_PRODUCT_MAP_ROWS``, else
-    the load fails) and returned as a local relation, which every job
-    broadcasts without scanning the source again.
+    naming up to ten such keys, before any job uses the map.
     """
     pairs = raw.select("prd_name", "standardized_prd_name").distinct()
-    rows = pairs.limit(MAX_PRODUCT_MAP_ROWS + 1).collect()
-    if len(rows) > MAX_PRODUCT_MAP_ROWS:
-        raise ValueError(f"product_map has more than the {MAX_PRODUCT_MAP_ROWS} rows the jobs broadcast")
-    targets: dict = {}
-    for r in rows:
-        targets.setdefault(r["prd_name"], set()).add(r["standardized_prd_name"])
-    conflicts = sorted(k for k, v in targets.items() if len(v) > 1)
-    if conflicts:
-        raise ProductMapConflict(f"product_map has keys with two targets: {', '.join(map(repr, conflicts))}")
-    ordered = sorted((r["prd_name"], r["standardized_prd_name"]) for r in rows)
-    return raw.sparkSession.createDataFrame(ordered, "prd_name string, standardized_prd_name string")
+    conflicts = pairs.groupBy("prd_name").agg(F.count("*").alias("targets")).where("targets > 1").orderBy("prd_name").limit(10)
+    names = [repr(r["prd_name"]) for r in conflicts.collect()]
+    if names:
+        raise ProductMapConflict(f"product_map has keys with two targets: {', '.join(names)}")
+    return pairs
 
 
 def standardize_products(df: DataFrame, product_map: DataFrame, col: str = "prd_name", out: str = "product_std") -> DataFrame:
     """Adds the exact-match standard product name, ``Other`` when unmapped.
 
-    ``product_map`` must come from ``load_product_map``; its size is checked
-    there, so it is broadcast.
+    ``product_map`` must come from ``load_product_map``. Spark broadcasts it
+    if it is small enough.
     """
     m = product_map.select(F.col("prd_name").alias("_map_key"), F.col("standardized_prd_name").alias(out))
     return (
-        df.join(F.broadcast(m), df[col] == m["_map_key"], "left")
+        df.join(m, df[col] == m["_map_key"], "left")
         .drop("_map_key")
         .withColumn(out, F.coalesce(F.col(out), F.lit("Other")))
     )

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: str = "overwrite") -> None:
     """Writes Parquet partitioned by ``partition_by``; overwrites only the partitions present.
 
-    Clustering rows by the partition columns first gives one file per
-    partition and task instead of one per partition per input split.
+    Rows are clustered by the partition columns first, so a partition has few
+    files; Spark splits a large one among several tasks.
     """
     (
-        df.repartition(*[F.col(c) for c in partition_by])
+        df.hint("rebalance", *partition_by)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

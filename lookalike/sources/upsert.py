@@ -43,7 +43,8 @@ def merge_into_store(spark: SparkSession, store: str, batch_raw: DataFrame) -> D
     dates = touched_dates(clean_batch)
     rows = clean_batch
     if path_exists(spark, store):
-        stored = spark.read.parquet(store).select(*ingest.SNAPSHOT_COLUMNS)
+        # A first write that had no rows or was cut short leaves a folder without files to infer a schema from.
+        stored = spark.read.schema(clean_batch.schema).parquet(store).select(*ingest.SNAPSHOT_COLUMNS)
         rows = stored.join(dates, "business_date", "left_semi").unionByName(clean_batch)
     merged = ingest.latest_load_per_account_day(rows).checkpoint()
     sinks.write_partitioned(merged, store, ["business_date"])

@@ -111,6 +111,11 @@ def test_segment_history_normalizes_codes(spark):
     clean, quarantine = ingest.ingest_segment_history(
         spark.createDataFrame(rows, "hh_id_in_wh long, seg_code string, business_date string, wealth_segment string")
     )
-    got = sorted((r.business_date, r.is_member, r.wealth_segment) for r in clean.collect())
+    got = sorted((r.business_date, r.is_member, r.member_segment) for r in clean.collect())
     assert got == [(dt.date(2023, 1, 1), False, None), (dt.date(2023, 2, 1), True, "high net worth")]
     assert quarantine.count() == 2
+
+
+def test_large_product_maps_load(spark):
+    raw = spark.range(100_001).selectExpr("concat('p', id) AS prd_name", "'Savings' AS standardized_prd_name")
+    assert ingest.load_product_map(raw.unionByName(raw.limit(5))).count() == 100_001

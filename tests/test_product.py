@@ -58,3 +58,10 @@ def test_feature_table_asof_uses_only_accounts_opened_by_anchor(spark):
     r = got[D(2023, 1, 10)]
     assert (r.total_users, r.users_closed, r.balance_sum, r.avg_open_duration_days, r.st_code) == (2, 1, 400.0, 1.0, "CA")
     assert r.month_1_users == 2 and r.month_2_users == 0
+
+
+def test_running_balance_keeps_the_opening_columns_first(spark, sf0001):
+    from lookalike.plans import inputs, jobs
+
+    openings = inputs.clean_openings(spark, sf0001)
+    assert jobs.product_running_balance(spark, sf0001).columns[: len(openings.columns)] == openings.columns

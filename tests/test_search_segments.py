@@ -22,7 +22,7 @@ def test_terms_and_presence(spark):
     assert found == {"ABC": False, "a.c": False, "bc": True, "x y": True}
 
 
-SEG = "hh_id_in_wh long, business_date date, is_member boolean, wealth_segment string"
+SEG = "hh_id_in_wh long, business_date date, is_member boolean, member_segment string"
 
 
 def seg_rows():

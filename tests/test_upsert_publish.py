@@ -32,3 +32,11 @@ def test_publish_replaces_only_its_cutoff(spark, tmp_run):
     sinks.publish_snapshot(b, store, "2023-12-31")
     assert [r.hh_id_in_wh for r in sinks.read_snapshot(spark, store, "2023-12-31").collect()] == [2]
     assert [r.hh_id_in_wh for r in sinks.read_snapshot(spark, store, dt.date(2023, 11, 30)).collect()] == [1]
+
+
+def test_store_starts_from_an_empty_batch(spark, sf0001, tmp_run):
+    from lookalike.plans import jobs
+
+    late = jobs.upsert_account_snapshots(spark, sf0001, load_cutoff="1999-01-01 00:00:00", store=f"{tmp_run}/late")
+    usual = jobs.upsert_account_snapshots(spark, sf0001, store=f"{tmp_run}/usual")
+    assert late.count() == usual.count() > 0 and late.exceptAll(usual).isEmpty()
