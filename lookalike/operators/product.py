@@ -131,139 +131,117 @@ def approx_balance_quantiles(
 
 # --- point-in-time product feature table -------------------------------------------------
 
-ATTRIBUTES = ["st_code", "cntry_code", "city_name", "prd_dm_name", "prd_cls_name"]
+ATTRIBUTES = ["st_name", "cntry_name", "city_name", "prd_dm_name", "prd_cls_name"]
 _MONTHS = range(1, 13)
 _WEEKDAYS = range(1, 8)
-
-
-def _daily_partials(rows: DataFrame) -> DataFrame:
-    """Per product and open date: additive partials of every feature, and the day's last row."""
-    b, lb = F.col(BAL), F.col(LEDGER)
-    duration = F.datediff(F.col("close_date"), F.col("open_date"))
-    return rows.groupBy("prd_name", "open_date").agg(
-        F.count(b).alias("b_n"), F.sum(b).alias("b_s"), F.sum(b * b).alias("b_q"),
-        F.max(b).alias("b_max"), F.min(b).alias("b_min"),
-        F.count(lb).alias("l_n"), F.sum(lb).alias("l_s"), F.sum(lb * lb).alias("l_q"),
-        F.max(lb).alias("l_max"), F.min(lb).alias("l_min"),
-        F.count("ip_id").alias("ip_rows"),
+#: Kinds of party counts beside the twelve opening months.
+_ANY, _CLOSED = 0, 13
+
+
+def _partials(rows: DataFrame) -> DataFrame:
+    """Balances per product, day on which rows became known, and month and weekday of opening."""
+    duration = F.datediff("close_date", "open_date")
+    latest = F.struct("open_date", "business_date", "ar_id", *ATTRIBUTES)
+    return rows.groupBy("prd_name", "d", F.month("open_date").alias("m"), F.dayofweek("open_date").alias("w")).agg(
+        F.count(BAL).alias("b_n"), F.sum(BAL).alias("b_s"), F.avg(BAL).alias("b_avg"), F.var_pop(BAL).alias("b_var"),
+        F.max(BAL).alias("b_max"), F.min(BAL).alias("b_min"),
+        F.count(LEDGER).alias("l_n"), F.sum(LEDGER).alias("l_s"), F.avg(LEDGER).alias("l_avg"), F.var_pop(LEDGER).alias("l_var"),
+        F.max(LEDGER).alias("l_max"), F.min(LEDGER).alias("l_min"),
         F.sum(duration).alias("dur_s"), F.count(duration).alias("dur_n"),
-        F.max_by(F.struct(*ATTRIBUTES), F.struct(F.col("business_date"), F.col("ar_id"))).alias("attrs"),
+        F.max(latest).alias("latest"),
     )
 
 
-def _new_party_counts(rows: DataFrame) -> DataFrame:
-    """Parties counted once, on the first open date at which they qualify.
+def _new_parties(rows: DataFrame) -> DataFrame:
+    """Parties per product, day and kind, each counted once: on the first day at which it qualifies.
 
-    Spark has no distinct running aggregate, so each party contributes 1 on its
-    earliest qualifying date: overall, among closed rows, and per opening month.
+    Spark has no distinct running aggregate, so running sums of these counts take its place.
     """
-    firsts = rows.where(F.col("ip_id").isNotNull()).groupBy("prd_name", "ip_id").agg(
-        F.min("open_date").alias("first_any"),
-        F.min(F.when(F.col("close_date").isNotNull(), F.col("open_date"))).alias("first_closed"),
-    )
-    per_month = (
+    kinds = F.array(F.lit(_ANY), F.month("open_date"), F.when(F.col("close_date").isNotNull(), _CLOSED))
+    first = (
         rows.where(F.col("ip_id").isNotNull())
-        .groupBy("prd_name", "ip_id", F.month("open_date").alias("m"))
-        .agg(F.min("open_date").alias("open_date"))
-        .groupBy("prd_name", "open_date")
-        .agg(F.count(F.lit(1)).alias("new_month_users"))
-    )
-    events = firsts.select("prd_name", F.col("first_any").alias("open_date"), F.lit(1).alias("u"), F.lit(0).alias("c")).unionByName(
-        firsts.where(F.col("first_closed").isNotNull()).select(
-            "prd_name", F.col("first_closed").alias("open_date"), F.lit(0).alias("u"), F.lit(1).alias("c")
-        )
+        .select("prd_name", "ip_id", "d", F.explode(F.array_compact(kinds)).alias("kind"))
+        .groupBy("prd_name", "ip_id", "kind")
+        .agg(F.min("d").alias("d"))
     )
-    counts = events.groupBy("prd_name", "open_date").agg(F.sum("u").alias("new_users"), F.sum("c").alias("new_closed"))
-    return counts.join(per_month, ["prd_name", "open_date"], "full")
-
-
-def _std(n: Column, s: Column, q: Column) -> Column:
-    return F.when(n >= 2, F.sqrt(F.greatest(F.lit(0.0), (q - s * s / n) / (n - 1))))
+    return first.groupBy("prd_name", "d", "kind").agg(F.count("*").alias("parties"))
 
 
 def product_feature_table_asof(snapshots: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Product features per ``(prd_name, anchor_date)`` over accounts opened by the anchor.
-
-    ``anchors`` has ``prd_name`` and ``anchor_date``. Every snapshot row of the
-    product with ``open_date <= anchor_date`` counts (the cut is on the opening
-    date only). Features: distinct parties (all and with a close date), sums,
-    means, extremes and sample stddevs of both balances, mean open duration of
-    closed rows, rows per party, per opening month the mean balance and
-    distinct parties (0 when empty), per opening weekday (Sunday = 1) the min,
-    max, mean and stddev of balance (NULL when empty), and the state, country,
-    city, domain and class of the product's latest-opened row. Running sums of
-    daily partials are carried forward to each anchor, so the work is
-    proportional to products times days, not to anchors times rows.
+    """Product features per ``(prd_name, anchor_date)``, from what was known on the anchor date.
+
+    ``anchors`` has ``prd_name`` and ``anchor_date``. A snapshot row counts when its ``open_date`` and
+    its ``business_date`` are both at or before the anchor, so later balances and closures change
+    nothing. Features: distinct parties (all, and with a closed account), sums, means, extremes and
+    sample stddevs of both balances, mean open duration of closed rows, mean balance and distinct
+    parties per opening month (0 when empty), min, max, mean and stddev of balance per opening
+    weekday (Sunday = 1, NULL when empty), and the state, country, city, domain and class of the
+    latest-opened row. Anchors without any row are left out.
+
+    Anchors are lined up with the partial results of each product's days, and running aggregates
+    read off their state, so the work grows with products times days, not with anchors times rows.
     """
-    rows = snapshots.where(F.col("open_date").isNotNull()).select(
-        "ar_id", "ip_id", "business_date", "open_date", "close_date", BAL, LEDGER, "prd_name", *ATTRIBUTES
+    dated = snapshots.where("open_date IS NOT NULL AND business_date IS NOT NULL")
+    rows = dated.select(
+        "ar_id", "ip_id", "business_date", "open_date", "close_date", BAL, LEDGER, "prd_name", *ATTRIBUTES,
+        F.greatest("open_date", "business_date").alias("d"),
     )
-    daily = _daily_partials(rows).join(_new_party_counts(rows), ["prd_name", "open_date"], "left")
-    daily = daily.withColumns({"_m": F.month("open_date"), "_w": F.dayofweek("open_date")})
-
-    run = _running("open_date", "prd_name")
-    def rs(c: str) -> Column:
-        return F.coalesce(F.sum(c).over(run), F.lit(0))
-
-    cols = {
-        "users": rs("new_users"), "closed": rs("new_closed"),
-        "b_n": rs("b_n"), "b_s": F.sum("b_s").over(run), "b_q": F.sum("b_q").over(run),
-        "b_max": F.max("b_max").over(run), "b_min": F.min("b_min").over(run),
-        "l_n": rs("l_n"), "l_s": F.sum("l_s").over(run), "l_q": F.sum("l_q").over(run),
-        "l_max": F.max("l_max").over(run), "l_min": F.min("l_min").over(run),
-        "ip_rows": rs("ip_rows"), "dur_s": F.sum("dur_s").over(run), "dur_n": rs("dur_n"),
-        "attrs": F.col("attrs"),
-    }
-    for m in _MONTHS:
-        cols[f"m{m}_n"] = F.sum(F.when(F.col("_m") == m, F.col("b_n")).otherwise(0)).over(run)
-        cols[f"m{m}_s"] = F.sum(F.when(F.col("_m") == m, F.col("b_s"))).over(run)
-        cols[f"m{m}_u"] = F.sum(F.when(F.col("_m") == m, F.coalesce("new_month_users", F.lit(0))).otherwise(0)).over(run)
-    for d in _WEEKDAYS:
-        on = F.col("_w") == d
-        cols[f"w{d}_n"] = F.sum(F.when(on, F.col("b_n")).otherwise(0)).over(run)
-        cols[f"w{d}_s"] = F.sum(F.when(on, F.col("b_s"))).over(run)
-        cols[f"w{d}_q"] = F.sum(F.when(on, F.col("b_q"))).over(run)
-        cols[f"w{d}_max"] = F.max(F.when(on, F.col("b_max"))).over(run)
-        cols[f"w{d}_min"] = F.min(F.when(on, F.col("b_min"))).over(run)
-    state = daily.select("prd_name", F.col("open_date").alias("d"), F.struct(*[c.alias(k) for k, c in cols.items()]).alias("st"))
-
-    # As-of join: anchors sort after same-day rows and carry the latest state forward.
-    probes = anchors.select("prd_name", F.col("anchor_date").alias("d"), F.lit(True).alias("_probe")).distinct()
-    seq = state.withColumn("_probe", F.lit(False)).unionByName(probes, allowMissingColumns=True)
-    carry = Window.partitionBy("prd_name").orderBy("d", "_probe").rowsBetween(Window.unboundedPreceding, 0)
-    seq = seq.withColumn("st", F.last("st", ignorenulls=True).over(carry)).where("_probe AND st IS NOT NULL")
-
-    def s(c: str) -> Column:
-        return F.col(f"st.{c}")
-
-    feats = [
-        s("users").cast("bigint").alias("total_users"),
-        s("users").cast("bigint").alias("users_opened"),
-        s("closed").cast("bigint").alias("users_closed"),
-        s("b_s").alias("balance_sum"),
-        F.when(s("b_n") > 0, s("b_s") / s("b_n")).alias("balance_mean"),
-        s("b_max").alias("balance_max"), s("b_min").alias("balance_min"),
-        _std(s("b_n"), s("b_s"), s("b_q")).alias("balance_std"),
-        s("l_s").alias("ledger_balance_sum"),
-        F.when(s("l_n") > 0, s("l_s") / s("l_n")).alias("ledger_balance_mean"),
-        s("l_max").alias("ledger_balance_max"), s("l_min").alias("ledger_balance_min"),
-        _std(s("l_n"), s("l_s"), s("l_q")).alias("ledger_balance_std"),
-        F.when(s("dur_n") > 0, s("dur_s") / s("dur_n")).alias("avg_open_duration_days"),
-        F.try_divide(s("ip_rows").cast("double"), s("users")).alias("avg_interactions_per_user"),
-    ]
+    probes = anchors.select("prd_name", F.col("anchor_date").alias("d"), F.lit(True).alias("is_anchor")).distinct()
+    line = _partials(rows).unionByName(_new_parties(rows), allowMissingColumns=True).unionByName(probes, allowMissingColumns=True)
+    run = Window.partitionBy("prd_name").orderBy("d").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    # Squares are summed around a typical balance, as sums of large squares lose the digits that matter.
+    for x in ("b", "l"):
+        near = F.col(f"{x}_avg") - F.first(f"{x}_avg", ignorenulls=True).over(run.orderBy("d", "m", "w"))
+        line = line.withColumn(f"{x}_near", near)
+
+    def total(c: Column | str, on: Column | None = None) -> Column:
+        c = F.col(c) if isinstance(c, str) else c
+        return F.sum(c if on is None else F.when(on, c)).over(run)
+
+    def mean(x: str, on: Column | None = None) -> Column:
+        return F.try_divide(total(f"{x}_s", on), total(f"{x}_n", on))
+
+    def std(x: str, on: Column | None = None) -> Column:
+        n, near = F.col(f"{x}_n"), F.col(f"{x}_near")
+        count, shift = total(n, on), total(n * near, on)
+        squares = total(n * (F.col(f"{x}_var") + near * near), on)
+        return F.when(count > 1, F.sqrt(F.greatest(F.lit(0.0), squares - shift * shift / count) / (count - 1)))
+
+    def parties(kind: int) -> Column:
+        return F.coalesce(total("parties", F.col("kind") == kind), F.lit(0)).cast("bigint")
+
+    feats = {"total_users": parties(_ANY), "users_opened": parties(_ANY), "users_closed": parties(_CLOSED)}
+    for name, x in (("balance", "b"), ("ledger_balance", "l")):
+        feats |= {
+            f"{name}_sum": total(f"{x}_s"), f"{name}_mean": mean(x),
+            f"{name}_max": F.max(f"{x}_max").over(run), f"{name}_min": F.min(f"{x}_min").over(run), f"{name}_std": std(x),
+        }
+    feats["avg_open_duration_days"] = F.try_divide(total("dur_s"), total("dur_n"))
     for m in _MONTHS:
-        feats.append(F.coalesce(F.try_divide(s(f"m{m}_s"), s(f"m{m}_n")), F.lit(0.0)).alias(f"month_{m}_balance_mean"))
-        feats.append(s(f"m{m}_u").cast("bigint").alias(f"month_{m}_users"))
-    for d in _WEEKDAYS:
-        n = s(f"w{d}_n")
-        feats += [
-            s(f"w{d}_min").alias(f"day_{d}_balance_min"),
-            s(f"w{d}_max").alias(f"day_{d}_balance_max"),
-            F.when(n > 0, s(f"w{d}_s") / n).alias(f"day_{d}_balance_mean"),
-            _std(n, s(f"w{d}_s"), s(f"w{d}_q")).alias(f"day_{d}_balance_std"),
-        ]
-    feats += [s(f"attrs.{a}").alias(a) for a in ATTRIBUTES]
-    return seq.select("prd_name", F.col("d").alias("anchor_date"), *feats)
+        feats |= {f"month_{m}_balance_mean": F.coalesce(mean("b", F.col("m") == m), F.lit(0.0)), f"month_{m}_users": parties(m)}
+    for w in _WEEKDAYS:
+        on = F.col("w") == w
+        feats |= {
+            f"day_{w}_balance_min": F.min(F.when(on, F.col("b_min"))).over(run),
+            f"day_{w}_balance_max": F.max(F.when(on, F.col("b_max"))).over(run),
+            f"day_{w}_balance_mean": mean("b", on), f"day_{w}_balance_std": std("b", on),
+        }
+    state = line.select("prd_name", F.col("d").alias("anchor_date"), "is_anchor", F.max("latest").over(run).alias("latest"), *[c.alias(k) for k, c in feats.items()])
+    return state.where("is_anchor AND latest IS NOT NULL").select("prd_name", "anchor_date", *feats, *[f"latest.{a}" for a in ATTRIBUTES])
+
+
+def product_feature_table_latest(snapshots: DataFrame, as_of: str | dt.date) -> DataFrame:
+    """The same features of each product's most recently opened accounts at a cutoff, on all their days.
+
+    ``latest_date`` is the last ``open_date`` known at the cutoff; every account opened then counts.
+    """
+    cut = F.lit(as_date(as_of))
+    known = snapshots.where((F.col("open_date") <= cut) & (F.col("business_date") <= cut))
+    latest = known.groupBy("prd_name").agg(F.max("open_date").alias("latest_date"))
+    newest = known.join(latest.withColumnRenamed("latest_date", "open_date"), ["prd_name", "open_date"], "left_semi")
+    feats = product_feature_table_asof(newest, latest.select("prd_name", cut.alias("anchor_date")))
+    return latest.join(feats.drop("anchor_date", *ATTRIBUTES), "prd_name")
 
 
 def recommendation_training_table(openings: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from lookalike.operators import household, lookback, periods, product, segments
 from lookalike.plans import inputs
 from lookalike.session import scratch_dir
 from lookalike.sources import ingest, sinks
-from lookalike.sources.tables import ACCOUNT_SNAPSHOTS, PRODUCT_OPENINGS, TXN_DAILY, read_table
+from lookalike.sources.tables import ACCOUNT_SNAPSHOTS, PRODUCT_OPENINGS, SEGMENT_HISTORY, TXN_DAILY, read_table
 
 AS_OF = "2023-12-31"
 
@@ -40,8 +40,21 @@ def ingest_transactions(spark: SparkSession, root: str, out_dir: str | None = No
     return spark.read.parquet(f"{out_dir}/clean").select(*ingest.TXN_COLUMNS)
 
 
-def ingest_product_openings(spark: SparkSession, root: str) -> DataFrame:
-    return inputs.clean_openings(spark, root)
+def ingest_product_openings(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Cleans the product anchors and stores them and their quarantine."""
+    return _stored(spark, ingest.ingest_product_openings(read_table(spark, root, PRODUCT_OPENINGS)), out_dir or scratch_dir(spark, "ingest_product_openings"))
+
+
+def ingest_segment_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Cleans the monthly segment feed to one row per household and month; stores it and its quarantine."""
+    tables = ingest.ingest_segment_history(read_table(spark, root, SEGMENT_HISTORY))
+    return _stored(spark, tables, out_dir or scratch_dir(spark, "ingest_segment_history")).withColumnRenamed("member_segment", "segment")
+
+
+def _stored(spark: SparkSession, tables: tuple[DataFrame, DataFrame], out_dir: str) -> DataFrame:
+    for df, name in zip(tables, ("clean", "quarantine")):
+        df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    return spark.read.parquet(f"{out_dir}/clean")
 
 
 def load_product_map(spark: SparkSession, root: str) -> DataFrame:
@@ -50,10 +63,17 @@ def load_product_map(spark: SparkSession, root: str) -> DataFrame:
 
 # --- household features ------------------------------------------------------------------
 
-def household_feature_table(spark: SparkSession, root: str) -> DataFrame:
+def household_features(spark: SparkSession, root: str) -> DataFrame:
     return household.household_feature_table(inputs.clean_snapshots(spark, root), inputs.product_map(spark, root), AS_OF)
 
 
+def household_feature_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Stores the household features and reads them back."""
+    out_dir = out_dir or scratch_dir(spark, "household_feature_table")
+    household_features(spark, root).write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def hh_recent_openings(spark: SparkSession, root: str) -> DataFrame:
     return periods.hh_recent_openings(inputs.clean_snapshots(spark, root), inputs.product_map(spark, root), AS_OF)
 
@@ -146,12 +166,6 @@ def write_training_table(spark: SparkSession, root: str, out_dir: str | None = N
     return spark.read.parquet(out_dir).select(*table.columns)
 
 
-def quarantined_openings(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.ingest_product_openings(read_table(spark, root, PRODUCT_OPENINGS))[1]
-
-
-
-
 # --- monitoring ----------------------------------------------------------------------------
 
 def data_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -198,11 +212,9 @@ def term_search(spark: SparkSession, root: str) -> DataFrame:
 # --- feature store -------------------------------------------------------------------------
 
 def publish_feature_snapshot(spark: SparkSession, root: str, store: str | None = None, as_of: str = AS_OF) -> DataFrame:
-    """Writes the household features as the ``as_of`` partition of the store and reads it back."""
+    """Publishes the household features of ``as_of`` in the store and reads them back."""
     store = store or scratch_dir(spark, "feature_store")
-    table = household_feature_table(spark, root) if as_of == AS_OF else household.household_feature_table(
-        inputs.clean_snapshots(spark, root), inputs.product_map(spark, root), as_of
-    )
+    table = household.household_feature_table(inputs.clean_snapshots(spark, root), inputs.product_map(spark, root), as_of)
     sinks.publish_snapshot(table, store, as_of)
     back = sinks.read_snapshot(spark, store, as_of)
     return back.select("as_of", *table.columns)
@@ -221,8 +233,9 @@ def upsert_account_snapshots(
     store = store or scratch_dir(spark, "snapshot_store")
     raw = read_table(spark, root, ACCOUNT_SNAPSHOTS)
     cutoff = F.to_timestamp(F.lit(load_cutoff))
-    upsert.merge_into_store(spark, store, raw.where(F.col("load_ts") < cutoff))
-    upsert.merge_into_store(spark, store, raw.where(F.col("load_ts") >= cutoff))
+    for name, batch in (("first", F.col("load_ts") < cutoff), ("later", F.col("load_ts") >= cutoff)):
+        _, quarantine = upsert.merge_into_store(spark, store, raw.where(batch))
+        sinks.publish(quarantine, f"{store}/quarantine", name)
     return upsert.read_store(spark, store)
 
 
@@ -266,3 +279,13 @@ def product_feature_table(spark: SparkSession, root: str, as_of: str = AS_OF) ->
     snaps = inputs.clean_snapshots(spark, root)
     anchors = snaps.select("prd_name").distinct().withColumn("anchor_date", F.lit(household.as_date(as_of)))
     return product.product_feature_table_asof(snaps, anchors)
+
+
+def product_feature_table_asof(spark: SparkSession, root: str) -> DataFrame:
+    """Product features at every product and date that an opening is anchored at."""
+    anchors = inputs.clean_openings(spark, root).select(F.col(product.OPENING_KEY).alias("prd_name"), F.col("open_date").alias("anchor_date"))
+    return product.product_feature_table_asof(inputs.clean_snapshots(spark, root), anchors)
+
+
+def product_feature_table_latest(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    return product.product_feature_table_latest(inputs.clean_snapshots(spark, root), as_of)

@@ -9,13 +9,15 @@ once, since every fit and every score reads it.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lookalike.operators import household, prospects, segments
+from lookalike.operators import household, periods, prospects, segments
 from lookalike.plans import inputs
-from lookalike.session import ensure_checkpoint_dir
+from lookalike.session import ensure_checkpoint_dir, scratch_dir
+from lookalike.sources import sinks
 
 SEGMENTS = ("affluent", "high net worth")
 
@@ -64,6 +66,47 @@ def prospect_list(spark: SparkSession, root: str) -> DataFrame:
     return prospect_lists(spark, root)[0]
 
 
+def publish_prospect_lists(spark: SparkSession, root: str, store: str | None = None, as_of: str = "2023-12-31") -> DataFrame:
+    """Publishes the month's ranked list of each member segment, with cluster centres and scaling, and reads it back."""
+    store = store or scratch_dir(spark, "prospect_lists")
+    listed, fits = prospect_lists(spark, root, as_of)
+    # A list has at most ``n`` rows, so ranking one is a small sort.
+    rank = F.row_number().over(Window.partitionBy("segment").orderBy(F.col("score").desc(), prospects.HH))
+    listed = listed.withColumn("prospect_rank", rank).withColumnRenamed("score", "similarity")
+    centres = [prospects.cluster_centres(spark, fit).withColumn("segment", F.lit(segment)) for segment, fit in fits.items()]
+    sinks.publish_snapshot(reduce(DataFrame.unionByName, centres), f"{store}/clusters", as_of)
+    sinks.publish_snapshot(listed, f"{store}/lists", as_of)
+    profile = [*prospects.PROFILE, *[f"cluster_{f}" for f in prospects.PROFILE]]
+    columns = ["as_of", "segment", prospects.HH, "prospect_rank", "similarity", "cluster_id", *profile]
+    return sinks.read_snapshot(spark, f"{store}/lists", as_of).select(*columns)
+
+
+def member_cluster_insights(spark: SparkSession, root: str, as_of: str = "2023-12-31", k: int = 10) -> DataFrame:
+    """What sets each member cluster apart: mean features and openings, and shares of product owners."""
+    ensure_checkpoint_dir(spark)
+    snaps, segs, products = inputs.clean_snapshots(spark, root), inputs.clean_segments(spark, root), inputs.product_map(spark, root)
+    table = household.household_feature_table(snaps, products, as_of).checkpoint()
+    openings = periods.hh_recent_openings(snaps, products, as_of)
+    features, counts = household.feature_columns(table), [c for c in openings.columns if c != prospects.HH]
+    population = segments.split_population(snaps, segs, as_of)
+    assigned = []
+    for segment in SEGMENTS:
+        members = table.join(population.where(F.col("population") == segment).select(prospects.HH), prospects.HH, "left_semi")
+        size = members.count()
+        if size:
+            fit = prospects.cluster_members(members, features, k=min(k, size))
+            assigned.append(fit.model.transform(members).select(prospects.HH, "cluster_id", *features).withColumn("segment", F.lit(segment)))
+    if not assigned:
+        raise ValueError(f"no segment has members on {as_of}")
+    rows = reduce(DataFrame.unionByName, assigned).join(openings, prospects.HH, "left").fillna(0, counts)
+    return prospects.cluster_insights(rows, [*features, *counts])
+
+
+def projection_extent(spark: SparkSession, root: str) -> DataFrame:
+    """Axis limits and cluster count that all cluster plots of a member segment share."""
+    return prospects.projection_extent(member_projection(spark, root))
+
+
 def prospect_reason_codes(spark: SparkSession, root: str, as_of: str = "2023-12-31", n: int = 1000) -> DataFrame:
     """The three features that most explain each listed prospect's similarity."""
     ensure_checkpoint_dir(spark)

@@ -144,8 +144,8 @@ def ingest_segment_history(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     with ``NON_`` are non-member months, every other code is a member month.
     ``wealth_segment`` is trimmed and lower-cased (``affluent`` or ``high net
     worth``). Rows with an unreadable month or no ``seg_code`` are quarantined.
-    Repeated rows of one month collapse; a month with any member row is a
-    member month.
+    Of several rows in one month one survives whole: a member row before others,
+    then the highest code, then the highest segment.
     """
     raw = raw.select("hh_id_in_wh", "seg_code", "business_date", "wealth_segment")
     month = parse_date_text("business_date")
@@ -157,18 +157,13 @@ def ingest_segment_history(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     quarantine = raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
     typed = raw.where(reason.isNull()).select(
         "hh_id_in_wh",
-        month.alias("business_date"),
+        F.trunc(month, "month").alias("business_date"),
         code.alias("seg_code"),
         (~code.startswith("NON_")).alias("is_member"),
-        F.lower(strip_white_space("wealth_segment")).alias("member_segment"),
+        F.nullif(F.lower(strip_white_space("wealth_segment")), F.lit("")).alias("member_segment"),
     )
-    clean = typed.groupBy("hh_id_in_wh", "business_date").agg(
-        F.max("is_member").alias("is_member"),
-        F.max(F.when(F.col("is_member"), F.col("seg_code"))).alias("member_code"),
-        F.max("seg_code").alias("any_code"),
-        F.max(F.when(F.col("is_member"), F.col("member_segment"))).alias("member_segment"),
-    )
-    clean = clean.withColumn("seg_code", F.coalesce("member_code", "any_code"))
+    best = F.max(F.struct("is_member", "seg_code", "member_segment")).alias("best")
+    clean = typed.groupBy("hh_id_in_wh", "business_date").agg(best).select("hh_id_in_wh", "business_date", "best.*")
     return clean.select(*SEGMENT_COLUMNS), quarantine
 
 

@@ -15,57 +15,31 @@ from lookalike.session import ensure_checkpoint_dir
 from lookalike.sources import ingest, sinks
 
 
-def merge_snapshot_batch(stored: DataFrame, batch_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored table after merging a raw batch, and the batch's quarantined rows."""
-    clean_batch, quarantine = ingest.ingest_account_snapshots(batch_raw)
-    merged = ingest.latest_load_per_account_day(
-        stored.select(*ingest.SNAPSHOT_COLUMNS).unionByName(clean_batch.select(*ingest.SNAPSHOT_COLUMNS))
-    )
-    return merged, quarantine
-
-
-def touched_dates(batch: DataFrame) -> DataFrame:
-    """Distinct ``business_date`` values of a clean batch: the store partitions it can change."""
-    return batch.select("business_date").distinct()
+def merge_into_store(spark: SparkSession, store: str, batch_raw: DataFrame) -> tuple[list[str], DataFrame]:
+    """Upserts a raw batch into the store; returns the business dates it touched and its quarantined rows.
 
-
-def merge_into_store(spark: SparkSession, store: str, batch_raw: DataFrame) -> DataFrame:
-    """Upserts a raw batch into the Parquet store partitioned by ``business_date``.
-
-    Only the partitions of the batch's dates are read and rewritten. The merged
-    rows are checkpointed before the write, so the rewrite does not read the
-    files it replaces, and a rerun after a failure recomputes the same rows.
-    Returns the batch's quarantined rows.
+    Only the days of the batch are read and written again. Readers see all of them change at once,
+    and a run that stops before leaves the store as it was.
     """
     ensure_checkpoint_dir(spark)
     clean_batch, quarantine = ingest.ingest_account_snapshots(batch_raw)
     clean_batch = clean_batch.checkpoint()
-    dates = touched_dates(clean_batch)
-    rows = clean_batch
-    if path_exists(spark, store):
-        # A first write that had no rows or was cut short leaves a folder without files to infer a schema from.
-        stored = spark.read.schema(clean_batch.schema).parquet(store).select(*ingest.SNAPSHOT_COLUMNS)
-        rows = stored.join(dates, "business_date", "left_semi").unionByName(clean_batch)
-    merged = ingest.latest_load_per_account_day(rows).checkpoint()
-    sinks.write_partitioned(merged, store, ["business_date"])
-    return quarantine
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (Hadoop API, so any cluster store works)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    days = [str(r[0]) for r in clean_batch.select("business_date").distinct().collect()]
+    if days:
+        stored = sinks.read_published(spark, store, days, clean_batch.schema).select(*ingest.SNAPSHOT_COLUMNS)
+        merged = ingest.latest_load_per_account_day(stored.unionByName(clean_batch))
+        sinks.publish_partitions(merged, store, "business_date", days)
+    return days, quarantine
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).select(*ingest.SNAPSHOT_COLUMNS)
+def read_store(spark: SparkSession, store: str, days: list[str] | None = None) -> DataFrame:
+    return sinks.read_published(spark, store, days).select(*ingest.SNAPSHOT_COLUMNS)
 
 
 def daily_product_balances(snapshots: DataFrame) -> DataFrame:
-    """Accounts and balance totals per business date and product name (exact)."""
+    """Accounts and balance totals per business date and product name; an account has one clean row a day."""
     return snapshots.groupBy("business_date", "prd_name").agg(
-        F.count_distinct("ar_id").alias("accounts"),
+        F.count("*").alias("accounts"),
         F.sum("curr_bal_amt").alias("balance_sum"),
         F.sum("ledger_bal_amt").alias("ledger_sum"),
     )

@@ -19,13 +19,10 @@ def snapshot_batch_writer(spark: SparkSession, store: str, quarantine: str, tota
     """The ``foreachBatch`` function that merges one micro-batch of raw rows."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        raw = batch.select(*ingest.SNAPSHOT_COLUMNS)
-        bad = upsert.merge_into_store(spark, store, raw)
-        bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        if totals is not None:
-            dates = upsert.touched_dates(ingest.ingest_account_snapshots(raw)[0])
-            current = upsert.read_store(spark, store).join(dates, "business_date", "left_semi")
-            sinks.write_partitioned(upsert.daily_product_balances(current).checkpoint(), totals, ["business_date"])
+        days, bad = upsert.merge_into_store(spark, store, batch.select(*ingest.SNAPSHOT_COLUMNS))
+        sinks.publish(bad, quarantine, str(batch_id))
+        if totals is not None and days:
+            sinks.publish_partitions(upsert.daily_product_balances(upsert.read_store(spark, store, days)), totals, "business_date", days)
 
     return write
 
@@ -53,4 +50,4 @@ def start_snapshot_stream(
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    return spark.read.parquet(quarantine)
+    return sinks.read_published(spark, quarantine)

@@ -43,21 +43,53 @@ def test_prior_products(spark):
     assert got[(2, "B")] == ["A"] and got[(3, "A")] == []
 
 
-def test_feature_table_asof_uses_only_accounts_opened_by_anchor(spark):
-    snaps = spark.createDataFrame(
-        [(1, 10, D(2023, 1, 5), D(2023, 1, 1), None, 100.0, 90.0, "P", "NY", "US", "c", "Dep", "Cls"),
-         (2, 11, D(2023, 1, 5), D(2023, 1, 3), D(2023, 1, 4), 300.0, 300.0, "P", "CA", "US", "d", "Dep", "Cls"),
-         (3, 12, D(2023, 1, 5), D(2023, 2, 1), None, 999.0, 999.0, "P", "TX", "US", "e", "Dep", "Cls")],
-        "ar_id long, ip_id long, business_date date, open_date date, close_date date, curr_bal_amt double, "
-        "ledger_bal_amt double, prd_name string, st_code string, cntry_code string, city_name string, prd_dm_name string, prd_cls_name string",
-    )
-    anchors = spark.createDataFrame([("P", D(2023, 1, 2)), ("P", D(2023, 1, 10)), ("P", D(2022, 1, 1))], "prd_name string, anchor_date date")
-    got = {r.anchor_date: r for r in product.product_feature_table_asof(snaps, anchors).collect()}
-    assert set(got) == {D(2023, 1, 2), D(2023, 1, 10)}
-    assert (got[D(2023, 1, 2)].total_users, got[D(2023, 1, 2)].balance_sum, got[D(2023, 1, 2)].st_code) == (1, 100.0, "NY")
-    r = got[D(2023, 1, 10)]
-    assert (r.total_users, r.users_closed, r.balance_sum, r.avg_open_duration_days, r.st_code) == (2, 1, 400.0, 1.0, "CA")
-    assert r.month_1_users == 2 and r.month_2_users == 0
+SNAPSHOTS = ("ar_id long, ip_id long, business_date date, open_date date, close_date date, curr_bal_amt double, ledger_bal_amt double, "
+             "prd_name string, st_name string, cntry_name string, city_name string, prd_dm_name string, prd_cls_name string")
+
+
+def account(ar_id, ip_id, day, opened, balance, closed=None, state="NY"):
+    return (ar_id, ip_id, day, opened, closed, balance, balance, "P", state, "US", "c", "Dep", "Cls")
+
+
+def test_asof_features_use_only_what_the_anchor_date_knows(spark):
+    rows = [
+        account(1, 10, D(2023, 1, 5), D(2023, 1, 1), 100.0),
+        account(2, 11, D(2023, 1, 5), D(2023, 1, 3), 300.0, closed=D(2023, 1, 4), state="CA"),
+        account(1, 10, D(2023, 1, 20), D(2023, 1, 1), 700.0, closed=D(2023, 1, 20)),
+        account(3, 12, D(2023, 1, 5), D(2023, 2, 1), 999.0, state="TX"),
+    ]
+    anchors = [("P", D(2023, 1, 2)), ("P", D(2023, 1, 5)), ("P", D(2023, 1, 31)), ("P", D(2023, 2, 1)), ("Q", D(2023, 2, 1))]
+    anchors = spark.createDataFrame(anchors, "prd_name string, anchor_date date")
+    got = {r.anchor_date: r for r in product.product_feature_table_asof(spark.createDataFrame(rows, SNAPSHOTS), anchors).collect()}
+    assert set(got) == {D(2023, 1, 5), D(2023, 1, 31), D(2023, 2, 1)}
+    r = got[D(2023, 1, 5)]
+    assert (r.total_users, r.users_closed, r.balance_sum, r.avg_open_duration_days, r.st_name) == (2, 1, 400.0, 1.0, "CA")
+    assert (r.month_1_users, r.month_2_users, r.month_2_balance_mean) == (2, 0, 0.0)
+    assert (r.day_1_balance_mean, r.day_1_balance_std, r.day_3_balance_mean, r.day_2_balance_min) == (100.0, None, 300.0, None)
+    assert abs(r.balance_std - 20000**0.5) < 1e-9
+    assert (got[D(2023, 1, 31)].users_closed, got[D(2023, 1, 31)].balance_sum) == (2, 1100.0)
+    assert (got[D(2023, 2, 1)].total_users, got[D(2023, 2, 1)].st_name) == (3, "TX")
+
+
+def test_spread_of_large_and_close_balances(spark):
+    rows = [account(i, i, D(2023, 1, 2 + i % 5), D(2023, 1, 1), 1e9 + 0.1 * (i % 2)) for i in range(40)]
+    anchors = spark.createDataFrame([("P", D(2023, 2, 1))], "prd_name string, anchor_date date")
+    r = product.product_feature_table_asof(spark.createDataFrame(rows, SNAPSHOTS), anchors).first()
+    assert abs(r.balance_std - 0.05 * (40 / 39) ** 0.5) < 1e-6
+    same = [account(i, i, D(2023, 1, 2 + i % 5), D(2023, 1, 1), 0.1) for i in range(40)]
+    assert product.product_feature_table_asof(spark.createDataFrame(same, SNAPSHOTS), anchors).first().balance_std < 1e-15
+
+
+def test_latest_features_cover_the_last_opened_accounts_on_all_days(spark):
+    rows = [
+        account(1, 10, D(2023, 1, 5), D(2023, 1, 1), 100.0),
+        account(2, 11, D(2023, 1, 5), D(2023, 1, 3), 300.0),
+        account(2, 11, D(2023, 1, 6), D(2023, 1, 3), 500.0),
+        account(3, 12, D(2023, 1, 6), D(2023, 1, 3), 700.0),
+        account(4, 13, D(2024, 1, 6), D(2023, 5, 3), 900.0),
+    ]
+    [r] = product.product_feature_table_latest(spark.createDataFrame(rows, SNAPSHOTS), "2023-12-31").collect()
+    assert (r.latest_date, r.total_users, r.balance_sum, r.month_1_users, r.day_3_balance_max, r.day_1_balance_max) == (D(2023, 1, 3), 2, 1500.0, 2, 700.0, None)
 
 
 def test_running_balance_keeps_the_opening_columns_first(spark, sf0001):
