@@ -40,3 +40,35 @@ def test_store_starts_from_an_empty_batch(spark, sf0001, tmp_run):
     late = jobs.upsert_account_snapshots(spark, sf0001, load_cutoff="1999-01-01 00:00:00", store=f"{tmp_run}/late")
     usual = jobs.upsert_account_snapshots(spark, sf0001, store=f"{tmp_run}/usual")
     assert late.count() == usual.count() > 0 and late.exceptAll(usual).isEmpty()
+
+
+def test_readers_see_nothing_of_a_run_that_stops_before_the_switch(spark, tmp_run, monkeypatch):
+    store = f"{tmp_run}/store"
+    first = spark.createDataFrame([snap(1, "2023-01-02", 1, bal=1.0), snap(2, "2023-01-03", 1, bal=5.0)], SNAP_SCHEMA)
+    later = spark.createDataFrame([snap(1, "2023-01-02", 9, bal=2.0)], SNAP_SCHEMA)
+    upsert.merge_into_store(spark, store, first)
+    before = upsert.read_store(spark, store).collect()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(sinks, "_switch", stop)
+        try:
+            upsert.merge_into_store(spark, store, later)
+        except RuntimeError:
+            pass
+    assert sorted(upsert.read_store(spark, store).collect()) == sorted(before)
+    upsert.merge_into_store(spark, store, later)
+    assert {r.ar_id: r.curr_bal_amt for r in upsert.read_store(spark, store).collect()} == {1: 2.0, 2: 5.0}
+
+
+def test_a_batch_of_invalid_rows_only_changes_nothing(spark, tmp_run):
+    # Made-up rows with deliberately unreadable dates.
+    store = f"{tmp_run}/store"
+    bad = spark.createDataFrame([snap(1, "bad", 1), snap(2, "2023-02-30", 1)], SNAP_SCHEMA)
+    days, quarantine = upsert.merge_into_store(spark, store, bad)
+    assert days == [] and quarantine.count() == 2
+    good = spark.createDataFrame([snap(1, "2023-01-02", 1)], SNAP_SCHEMA)
+    assert upsert.merge_into_store(spark, store, good)[0] == ["2023-01-02"]
+    assert upsert.read_store(spark, store).count() == 1
