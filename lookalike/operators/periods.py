@@ -126,8 +126,8 @@ def latest_snapshot_rows(snapshots: DataFrame, as_of: str | dt.date = "2023-12-3
 def index_officers_by_frequency(snapshots: DataFrame, as_of: str | dt.date = "2023-12-31") -> DataFrame:
     """0-based officer index, most rows first, ties by code in code-point order.
 
-    The ordering window runs over one row per officer after aggregation, a
-    dimension far smaller than the facts.
+    Officers are ranked among those with the same number of rows; a running
+    total over the distinct numbers tells how many officers come before them.
     """
     counts = (
         cut_off(snapshots, as_of)
@@ -135,5 +135,27 @@ def index_officers_by_frequency(snapshots: DataFrame, as_of: str | dt.date = "20
         .groupBy("prim_officer_code")
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
-    order = Window.orderBy(F.col("row_count").desc(), F.col("prim_officer_code"))
-    return counts.withColumn("officer_index", (F.row_number().over(order) - 1).cast("int"))
+    ties = counts.groupBy("row_count").agg(F.count(F.lit(1)).alias("_officers"))
+    before = F.sum("_officers").over(Window.orderBy(F.col("row_count").desc())) - F.col("_officers")
+    rank = F.row_number().over(Window.partitionBy("row_count").orderBy("prim_officer_code"))
+    placed = counts.join(ties.select("row_count", before.alias("_before")), "row_count")
+    return placed.select("prim_officer_code", "row_count", (F.col("_before") + rank - 1).cast("int").alias("officer_index"))
+
+
+def hh_outgoing_payments(
+    snapshots: DataFrame, transactions: DataFrame, as_of: str | dt.date = "2023-12-31", months: int = 12
+) -> DataFrame:
+    """Number and amount of transfers and mortgage payments by a household's parties in the trailing ``months``.
+
+    Parties are those on the household's snapshot rows; a party of two
+    households counts fully in each. Payments are summed per party before they
+    meet the households. Households without payments are left out.
+    """
+    as_of = as_date(as_of)
+    total = lambda kind: F.sum(sum(F.coalesce(f"{source}_outgoing_{kind}", F.lit(0)) for source in ("transfer", "mortgage")))
+    recent = (F.col("txn_date") > F.add_months(F.lit(as_of), -months)) & (F.col("txn_date") <= F.lit(as_of))
+    paid = transactions.where(recent).groupBy("ip_id").agg(total("cnt").alias("_cnt"), total("amt").alias("_amt"))
+    parties = cut_off(snapshots, as_of).select(HH, "ip_id").distinct()
+    return parties.join(paid, "ip_id").groupBy(HH).agg(
+        F.sum("_cnt").alias(f"outgoing_cnt_{months}m"), F.sum("_amt").alias(f"outgoing_amt_{months}m")
+    )

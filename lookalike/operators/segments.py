@@ -91,19 +91,26 @@ def conversions(segments: DataFrame) -> DataFrame:
     )
 
 
-def valid_conversions(
+def converting_candidates(
     snapshots: DataFrame, segments: DataFrame, as_of: str | dt.date = "2023-12-31", months: int = 6
 ) -> DataFrame:
-    """Candidates at ``as_of`` that become members within the next ``months``.
-
-    The ground truth for prospect lists: a household known and not a member at
-    the cutoff, with a member month in ``(as_of, add_months(as_of, months))``.
-    """
+    """Candidates at ``as_of`` with a member month within the next ``months``: the first such month and its segment."""
     as_of = as_date(as_of)
     candidates = split_population(snapshots, segments, as_of).where(F.col("population") == CANDIDATE)
     later = segments.where(
         F.col("is_member")
         & (F.col("business_date") > F.lit(as_of))
         & (F.col("business_date") < F.add_months(F.lit(as_of), months))
-    ).groupBy(HH).agg(F.min("business_date").alias("member_since"))
-    return candidates.join(later, HH).select(HH, "member_since")
+    ).groupBy(HH).agg(F.min("business_date").alias("member_since"), F.min_by("member_segment", "business_date").alias("segment"))
+    return candidates.join(later, HH).select(HH, "member_since", "segment")
+
+
+def valid_conversions(
+    snapshots: DataFrame, segments: DataFrame, as_of: str | dt.date = "2023-12-31", months: int = 6
+) -> DataFrame:
+    """Candidates at ``as_of`` that become members within the next ``months``.
+
+    The ground truth for prospect lists: a household known and not a member at
+    the cutoff, with a member month in ``(as_of, add_months(as_of, months))``.
+    """
+    return converting_candidates(snapshots, segments, as_of, months).drop("segment")

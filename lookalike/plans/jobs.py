@@ -86,6 +86,27 @@ def hh_revenue_features(spark: SparkSession, root: str) -> DataFrame:
     return periods.hh_revenue_features(inputs.revenue(spark, root), AS_OF)
 
 
+def household_model_features(spark: SparkSession, root: str, out_dir: str | None = None, as_of: str = AS_OF) -> DataFrame:
+    """Stores everything known of a household at ``as_of`` in one table, without NULLs, and reads it back."""
+    out_dir = out_dir or scratch_dir(spark, "household_model_features")
+    known = household.cut_off(inputs.clean_snapshots(spark, root), as_of)
+    columns = ["hh_id_in_wh", "ip_id", "ar_id", "business_date", "open_date", household.BAL, household.LEDGER, "prd_name", "st_code", "cntry_code", "ar_type_code"]
+    snaps, products = sinks.stored(known.select(*columns), "household_model_snapshots"), inputs.product_map(spark, root)
+    table = household.household_feature_table(snaps, products, as_of)
+    blocks = [
+        periods.hh_recent_openings(snaps, products, as_of),
+        periods.hh_period_balance_stats(snaps, as_of),
+        periods.hh_revenue_features(inputs.revenue(spark, root), as_of),
+        periods.hh_outgoing_payments(snaps, inputs.clean_transactions(spark, root), as_of),
+    ]
+    joined = table
+    for block in blocks:
+        joined = joined.join(block, household.HH, "left")
+    added = [c for block in blocks for c in block.columns if c != household.HH]
+    joined.fillna(0).select(household.HH, *added, *[c for c in table.columns if c != household.HH]).write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def party_product_balance(spark: SparkSession, root: str) -> DataFrame:
     return periods.party_product_balance(inputs.clean_snapshots(spark, root), "Everyday Checking", AS_OF)
 

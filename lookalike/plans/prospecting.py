@@ -9,8 +9,11 @@ once, since every fit and every score reads it.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,44 +25,63 @@ from lookalike.sources import sinks
 SEGMENTS = ("affluent", "high net worth")
 
 
-def prospect_lists(
-    spark: SparkSession,
-    root: str,
-    as_of: str | dt.date = "2023-12-31",
-    k: int = 10,
-    n: int = 1000,
-    seed: int = 42,
-    features: list[str] | None = None,
-) -> tuple[DataFrame, dict]:
-    """Top ``n`` eligible candidates per member segment, with their cluster's profile.
-
-    Returns the list and the fitted models by segment. A segment with fewer
-    members than ``k`` gets as many clusters as it has members.
-    """
-    ensure_checkpoint_dir(spark)
-    snaps, segs = inputs.clean_snapshots(spark, root), inputs.clean_segments(spark, root)
-    table = household.household_feature_table(snaps, inputs.product_map(spark, root), as_of).checkpoint()
-    features = features or household.feature_columns(table)
-    population = segments.split_population(snaps, segs, as_of)
+#: Snapshot columns that features and populations are made of.
+SNAPSHOT_INPUTS = [
+    prospects.HH, "ar_id", "business_date", "open_date", household.BAL, household.LEDGER, "prd_name", "st_code", "cntry_code", "ar_type_code",
+]
+
+
+@dataclass
+class Cohorts:
+    """Households with their features at one date: each segment's members and their number, and eligible candidates."""
+
+    table: DataFrame
+    features: list[str]
+    members: dict[str, tuple[DataFrame, int]]
+    candidates: DataFrame
+
+
+def cohorts(snaps: DataFrame, segs: DataFrame, products: DataFrame, as_of: str | dt.date) -> Cohorts:
+    """The cohorts of ``as_of``; segments without members are left out."""
+    ensure_checkpoint_dir(snaps.sparkSession)
+    table = household.household_feature_table(snaps, products, as_of).checkpoint()
+    population = segments.split_population(snaps, segs, as_of).where(F.col("population").isin(*SEGMENTS)).select(prospects.HH, "population").checkpoint()
+    sizes = {r["population"]: r["n"] for r in table.join(population, prospects.HH).groupBy("population").agg(F.count("*").alias("n")).collect()}
+    members = {
+        s: (table.join(population.where(F.col("population") == s).select(prospects.HH), prospects.HH, "left_semi"), sizes[s]) for s in SEGMENTS if s in sizes
+    }
     candidates = table.join(segments.eligible_candidates(snaps, segs, as_of).select(prospects.HH), prospects.HH, "left_semi")
-    lists, fits = [], {}
-    for segment in SEGMENTS:
-        members = table.join(population.where(F.col("population") == segment).select(prospects.HH), prospects.HH, "left_semi")
-        size = members.count()
-        if size == 0:
-            continue
-        fit = prospects.cluster_members(members, features, k=min(k, size), seed=seed)
-        fits[segment] = fit
-        assigned = fit.model.transform(members)
-        profile = prospects.cluster_profile(assigned)
-        scored = prospects.nearest_cluster(prospects.cosine_scores(prospects.scaled_array(fit, candidates), fit.centroids))
-        lists.append(prospects.top_prospects(scored, profile, n).withColumn("segment", F.lit(segment)))
-    if not lists:
+    return Cohorts(table, household.feature_columns(table), members, candidates)
+
+
+def read_cohorts(spark: SparkSession, root: str, as_of: str | dt.date) -> Cohorts:
+    found = cohorts(inputs.clean_snapshots(spark, root), inputs.clean_segments(spark, root), inputs.product_map(spark, root), as_of)
+    if not found.members:
         raise ValueError(f"no segment has members on {as_of}")
-    out = lists[0]
-    for more in lists[1:]:
-        out = out.unionByName(more)
-    return out.select("segment", *[c for c in out.columns if c != "segment"]), fits
+    return found
+
+
+def list_segment(found: Cohorts, segment: str, k: int = 10, n: int = 1000, seed: int = 42) -> tuple[DataFrame, prospects.ClusterFit]:
+    """The top ``n`` candidates for one segment, with their cluster's profile, and the fitted clusters.
+
+    A segment with fewer members than ``k`` gets as many clusters as it has members.
+    """
+    members, size = found.members[segment]
+    fit = prospects.cluster_members(members, found.features, k=min(k, size), seed=seed)
+    profile = prospects.cluster_profile(fit.model.transform(members))
+    scored = prospects.nearest_cluster(prospects.cosine_scores(prospects.scaled_array(fit, found.candidates), fit.centroids))
+    listed = prospects.top_prospects(scored, profile, n).withColumn("segment", F.lit(segment))
+    return listed.select("segment", *[c for c in listed.columns if c != "segment"]), fit
+
+
+def list_segments(found: Cohorts, **settings) -> tuple[DataFrame, dict]:
+    """The lists of all segments in one table, and the fitted clusters by segment."""
+    lists = {segment: list_segment(found, segment, **settings) for segment in found.members}
+    return reduce(DataFrame.unionByName, [listed for listed, _ in lists.values()]), {s: fit for s, (_, fit) in lists.items()}
+
+
+def prospect_lists(spark: SparkSession, root: str, as_of: str | dt.date = "2023-12-31", **settings) -> tuple[DataFrame, dict]:
+    return list_segments(read_cohorts(spark, root, as_of), **settings)
 
 
 def prospect_list(spark: SparkSession, root: str) -> DataFrame:
@@ -83,23 +105,15 @@ def publish_prospect_lists(spark: SparkSession, root: str, store: str | None = N
 
 def member_cluster_insights(spark: SparkSession, root: str, as_of: str = "2023-12-31", k: int = 10) -> DataFrame:
     """What sets each member cluster apart: mean features and openings, and shares of product owners."""
-    ensure_checkpoint_dir(spark)
-    snaps, segs, products = inputs.clean_snapshots(spark, root), inputs.clean_segments(spark, root), inputs.product_map(spark, root)
-    table = household.household_feature_table(snaps, products, as_of).checkpoint()
-    openings = periods.hh_recent_openings(snaps, products, as_of)
-    features, counts = household.feature_columns(table), [c for c in openings.columns if c != prospects.HH]
-    population = segments.split_population(snaps, segs, as_of)
+    found = read_cohorts(spark, root, as_of)
+    openings = periods.hh_recent_openings(inputs.clean_snapshots(spark, root), inputs.product_map(spark, root), as_of)
+    counts = [c for c in openings.columns if c != prospects.HH]
     assigned = []
-    for segment in SEGMENTS:
-        members = table.join(population.where(F.col("population") == segment).select(prospects.HH), prospects.HH, "left_semi")
-        size = members.count()
-        if size:
-            fit = prospects.cluster_members(members, features, k=min(k, size))
-            assigned.append(fit.model.transform(members).select(prospects.HH, "cluster_id", *features).withColumn("segment", F.lit(segment)))
-    if not assigned:
-        raise ValueError(f"no segment has members on {as_of}")
+    for segment, (members, size) in found.members.items():
+        fit = prospects.cluster_members(members, found.features, k=min(k, size))
+        assigned.append(fit.model.transform(members).select(prospects.HH, "cluster_id", *found.features).withColumn("segment", F.lit(segment)))
     rows = reduce(DataFrame.unionByName, assigned).join(openings, prospects.HH, "left").fillna(0, counts)
-    return prospects.cluster_insights(rows, [*features, *counts])
+    return prospects.cluster_insights(rows, [*found.features, *counts])
 
 
 def projection_extent(spark: SparkSession, root: str) -> DataFrame:
@@ -109,19 +123,14 @@ def projection_extent(spark: SparkSession, root: str) -> DataFrame:
 
 def prospect_reason_codes(spark: SparkSession, root: str, as_of: str = "2023-12-31", n: int = 1000) -> DataFrame:
     """The three features that most explain each listed prospect's similarity."""
-    ensure_checkpoint_dir(spark)
-    snaps, segs = inputs.clean_snapshots(spark, root), inputs.clean_segments(spark, root)
-    table = household.household_feature_table(snaps, inputs.product_map(spark, root), as_of).checkpoint()
-    listed, fits = prospect_lists(spark, root, as_of, n=n)
+    found = read_cohorts(spark, root, as_of)
+    listed, fits = list_segments(found, n=n)
     out = []
     for segment, fit in fits.items():
         chosen = listed.where(F.col("segment") == segment).select(prospects.HH, "cluster_id", "score")
-        rows = prospects.scaled_array(fit, table.join(chosen, prospects.HH))
+        rows = prospects.scaled_array(fit, found.table.join(chosen, prospects.HH))
         out.append(prospects.reason_codes(rows, fit).withColumn("segment", F.lit(segment)))
-    res = out[0]
-    for more in out[1:]:
-        res = res.unionByName(more)
-    return res
+    return reduce(DataFrame.unionByName, out)
 
 
 def prospect_list_quality(spark: SparkSession, root: str, as_of: str = "2023-12-31", months: int = 6) -> DataFrame:
@@ -133,56 +142,90 @@ def prospect_list_quality(spark: SparkSession, root: str, as_of: str = "2023-12-
 
 def member_projection(spark: SparkSession, root: str, as_of: str = "2023-12-31") -> DataFrame:
     """Two principal coordinates of every member, with its segment and its cluster in that segment."""
-    ensure_checkpoint_dir(spark)
-    snaps, segs = inputs.clean_snapshots(spark, root), inputs.clean_segments(spark, root)
-    table = household.household_feature_table(snaps, inputs.product_map(spark, root), as_of).checkpoint()
-    population = segments.split_population(snaps, segs, as_of)
-    features = household.feature_columns(table)
-    out = None
-    for segment in SEGMENTS:
-        members = table.join(population.where(F.col("population") == segment).select(prospects.HH), prospects.HH, "left_semi")
-        size = members.count()
-        if size == 0:
-            continue
-        fit = prospects.cluster_members(members, features, k=min(10, size))
-        assigned = fit.model.transform(members).select(prospects.HH, *features, "cluster_id")
-        projected = prospects.pca_projection(prospects.scaled_array(fit, assigned), fit).withColumn("segment", F.lit(segment))
-        out = projected if out is None else out.unionByName(projected)
-    if out is None:
-        raise ValueError(f"no segment has members on {as_of}")
-    return out
+    found = read_cohorts(spark, root, as_of)
+    out = []
+    for segment, (members, size) in found.members.items():
+        fit = prospects.cluster_members(members, found.features, k=min(10, size))
+        assigned = fit.model.transform(members).select(prospects.HH, *found.features, "cluster_id")
+        out.append(prospects.pca_projection(prospects.scaled_array(fit, assigned), fit).withColumn("segment", F.lit(segment)))
+    return reduce(DataFrame.unionByName, out)
+
+
+def choose_cluster_count(
+    spark: SparkSession, root: str, as_of: str = "2023-12-31", counts=(2, 5, 10, 15, 20), months: int = 6, n: int = 1000
+) -> DataFrame:
+    """For each segment and number of clusters, the share of later conversions that its prospect list captures."""
+    found = read_cohorts(spark, root, as_of)
+
+    def lists(segment: str) -> list[DataFrame]:
+        return [list_segment(found, segment, k=k, n=n)[0].select("segment", prospects.HH).withColumn("k", F.lit(k)) for k in counts]
+
+    with ThreadPoolExecutor(len(found.members)) as pool:
+        listed = reduce(DataFrame.unionByName, [df for dfs in pool.map(lists, found.members) for df in dfs])
+    grid = spark.createDataFrame([(segment, k) for segment in found.members for k in counts], "segment string, k int")
+    actual = segments.converting_candidates(inputs.clean_snapshots(spark, root), inputs.clean_segments(spark, root), as_of, months)
+    return prospects.cluster_count_quality(grid, listed, actual)
+
+
+def usable_month_ends(snaps: DataFrame, segs: DataFrame, months: int, history: int = 12) -> list[dt.date]:
+    """Month ends with ``history`` months of snapshots before them and ``months`` of segment history after them."""
+    first = snaps.agg(F.min("business_date")).first()[0]
+    last = segs.agg(F.max("business_date")).first()[0]
+    if first is None or last is None:
+        return []
+    start, end = pd.Timestamp(first) + pd.DateOffset(months=history), pd.Timestamp(last).replace(day=1) - pd.DateOffset(months=months - 1)
+    return [d.date() for d in pd.date_range(start, end, freq="ME")]
 
 
 def prospect_backtest(
     spark: SparkSession,
     root: str,
-    cutoffs=("2023-06-30", "2023-12-31"),
+    cutoffs: list[str] | None = None,
     months: int = 6,
     min_precision: float = 0.75,
     min_recall: float = 0.65,
+    parallelism: int = 8,
 ) -> DataFrame:
-    """Monthly backtest: each cutoff's lists against the next ``months`` of conversions.
+    """Monthly backtest: each month end's lists against the next ``months`` of conversions.
 
     One row per cutoff with list precision and recall, their change from the
     previous cutoff, alert flags when a metric is not above its threshold, and
-    the mean and variance of the listed prospects' similarity scores. The
-    driver loops over cutoffs only; each cutoff is its own distributed job.
+    the mean and variance of the listed prospects' similarity scores. Without
+    ``cutoffs`` it covers every month end that has a year of history before it
+    and a whole conversion period after it. Cutoffs run side by side as
+    independent Spark jobs over clean tables that are stored once.
     """
     from lookalike.operators import monitoring
 
+    snaps = sinks.stored(inputs.clean_snapshots(spark, root).select(*SNAPSHOT_INPUTS), "backtest_snapshots")
+    segs = sinks.stored(inputs.clean_segments(spark, root), "backtest_segments")
+    products = inputs.product_map(spark, root)
+    days = [household.as_date(c) for c in cutoffs] if cutoffs else usable_month_ends(snaps, segs, months)
+    out = scratch_dir(spark, "prospect_backtest")
+
+    def run(as_of: dt.date) -> None:
+        actual = segments.valid_conversions(snaps, segs, as_of, months).select(prospects.HH)
+        actual.write.parquet(f"{out}/actual/as_of={as_of}")
+        found = cohorts(snaps, segs, products, as_of)
+        if found.members:
+            list_segments(found)[0].select(prospects.HH, "score").write.parquet(f"{out}/lists/as_of={as_of}")
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        list(pool.map(run, days))
+    lists, actual = (
+        spark.read.schema(schema).parquet(f"{out}/{name}")
+        for name, schema in (("lists", f"{prospects.HH} long, score double, as_of date"), ("actual", f"{prospects.HH} long, as_of date"))
+    )
+    alerts = monitoring.backtest_alerts(prospects.list_quality_by_period(lists, actual), "as_of", min_precision, min_recall)
+    return alerts.join(monitoring.score_stability(lists, "as_of"), "as_of").orderBy("as_of")
+
+
+def converter_traits(spark: SparkSession, root: str, as_of: str = "2023-12-31", months: int = 6) -> DataFrame:
+    """How candidates that become members within ``months`` differ from the other candidates, feature by feature."""
+    from lookalike.operators import monitoring
+
     snaps, segs = inputs.clean_snapshots(spark, root), inputs.clean_segments(spark, root)
-    lists, actual = [], []
-    for cutoff in cutoffs:
-        as_of = household.as_date(cutoff)
-        listed, _ = prospect_lists(spark, root, as_of)
-        lists.append(listed.withColumn("as_of", F.lit(as_of)))
-        actual.append(segments.valid_conversions(snaps, segs, as_of, months).withColumn("as_of", F.lit(as_of)))
-    all_lists, all_actual = lists[0], actual[0]
-    for more in lists[1:]:
-        all_lists = all_lists.unionByName(more)
-    for more in actual[1:]:
-        all_actual = all_actual.unionByName(more)
-    quality = prospects.list_quality_by_period(all_lists, all_actual)
-    alerts = monitoring.backtest_alerts(quality, "as_of", min_precision, min_recall)
-    stability = monitoring.score_stability(all_lists, "as_of")
-    return alerts.join(stability, "as_of").orderBy("as_of")
+    table = household.household_feature_table(snaps, inputs.product_map(spark, root), as_of)
+    candidates = segments.split_population(snaps, segs, as_of).where(F.col("population") == segments.CANDIDATE)
+    converters = segments.converting_candidates(snaps, segs, as_of, months)
+    return monitoring.converter_traits(table, candidates, converters, household.feature_columns(table))

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lookalike.session import scratch_dir
+
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: str = "overwrite") -> None:
     """Writes Parquet partitioned by ``partition_by``; overwrites only the partitions present.
@@ -25,6 +27,13 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: s
     )
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Writes ``df`` below the shared checkpoint folder and reads it back, for inputs that several jobs read."""
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 LOG = "part string, path string, number long"
 
 
