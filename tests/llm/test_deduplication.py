@@ -93,6 +93,13 @@ def test_later_copies_of_lines_go(spark):
     assert without_repeated_lines(df.limit(0)).count() == 0
 
 
+def test_blank_lines_do_not_hide_repeats(spark):
+    menu = ["Home", "About", "News", "Shop", "Help", "Contact"]
+    rows = [(1, "\n\n\n".join(menu)), (2, "a start\n\n" + "\n\n\n\n".join(menu) + "\n \nan end"), (3, "\n" + "\n".join(menu) + "\n\n"), (4, "\n\n")]
+    got = {r.doc_id: (r.text, r.removed_lines) for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("a start\n\n \nan end", 21), 3: ("", 9), 4: ("\n\n", 0)}
+
+
 def test_every_shared_passage_of_51_words_is_found(spark):
     rows, shared = [], {}
     for k in range(40):
