@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from math import log2
+from math import inf, log2
+from string import ascii_lowercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,24 +17,35 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: Strings worth an entropy test. Keys of the formats above lie within such strings, values apart.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/=_-]{20,}")
 
-#: Per character class: what its strings consist of, window length, and bits per character from which a window is random.
+#: Characters in a window; the shortest candidate fills one.
+WINDOW = 20
+#: Per character class, narrowest first: what its strings consist of, and bits per character from which a window is random.
+#: Hexadecimal strings may come in groups, as in a UUID.
 CLASSES = (
-    ("entropy_hex", re.compile(r"[0-9a-fA-F]+"), 24, 3.0),
-    ("entropy_letters", re.compile(r"[A-Za-z]+"), 24, 4.1),
-    ("entropy_alnum", re.compile(r"[A-Za-z0-9]+"), 20, 3.7),
-    ("entropy_base64", re.compile(r"[A-Za-z0-9+/=_-]+"), 20, 3.9),
+    ("entropy_hex", re.compile(r"[0-9a-fA-F]+(?:[_-][0-9a-fA-F]{4,})*"), 3.0),
+    ("entropy_letters", re.compile(r"[A-Za-z]+"), 3.95),
+    ("entropy_alnum", re.compile(r"[A-Za-z0-9]+"), 3.7),
+    ("entropy_base64", re.compile(r"[A-Za-z0-9+/=_-]+"), 3.9),
 )
 KINDS = ("assign", "access", "hex", *(c[0] for c in CLASSES))
-#: Strings that look random but are not secrets: placeholders, alphabets, long repeats.
-ALLOWED = (r"(?i)example|sample|placeholder|changeme|dummy|your[_-]?(?:key|token|secret)", r"(?i)0123456789|abcdefgh", r"(.)\1{7}")
+#: Parts of strings that look random but are not secrets: placeholders, alphabets (some leave letters out), long repeats.
+ALLOWED = (
+    r"(?i)example|sample|placeholder|changeme|dummy|your[_-]?(?:key|token|secret)[a-z0-9_-]*",
+    "(?i)0123456789|abcdefgh" + "".join(f"{c}?" for c in ascii_lowercase[8:]),
+    r"(.)\1{7,}",
+)
 
 Span = tuple[str, int, int]
 
 
-def random_stretches(text: str, window: int, bits: float) -> Iterator[tuple[int, int]]:
-    """Merged windows of ``text`` whose Shannon entropy is at least ``bits``; counts change by one character a step."""
+def random_stretches(text: str, window: int, bits: float | list[float]) -> Iterator[tuple[int, int]]:
+    """Merged windows of ``text`` whose Shannon entropy is at least ``bits``, or the entry of ``bits`` at their start.
+
+    Counts change by one character a step.
+    """
     if len(text) < window:
         return
+    least = bits if isinstance(bits, list) else [bits] * (len(text) - window + 1)
     weight = [0.0] + [c * log2(c) for c in range(1, window + 1)]
     count, total, start, end = dict.fromkeys(text, 0), 0.0, -1, -1
     for i, c in enumerate(text):
@@ -43,7 +55,7 @@ def random_stretches(text: str, window: int, bits: float) -> Iterator[tuple[int,
             old = text[i - window]
             total += weight[count[old] - 1] - weight[min(count[old], window)]
             count[old] -= 1
-        if i >= window - 1 and log2(window) - total / window >= bits - 1e-9:
+        if i >= window - 1 and log2(window) - total / window >= least[i - window + 1] - 1e-9:
             if start >= 0 and i - window + 1 > end:
                 yield start, end
                 start = -1
@@ -60,12 +72,22 @@ def known_formats(text: str) -> list[Span]:
 
 
 def random_strings(text: str, allowed: list[re.Pattern]) -> list[Span]:
+    """Random stretches of all candidates. The narrowest class that holds a window sets its limit; windows that touch an allowed part don't count."""
     spans = []
     for m in CANDIDATE.finditer(text):
-        if any(a.search(m[0]) for a in allowed):
-            continue
-        kind, _, window, bits = next(c for c in CLASSES if c[1].fullmatch(m[0]))
-        spans += [(kind, m.start() + a, m.start() + b) for a, b in random_stretches(m[0], window, bits)]
+        windows = len(m[0]) - WINDOW + 1
+        kinds = [len(CLASSES) - 1] * windows
+        for k in reversed(range(len(CLASSES) - 1)):
+            for run in CLASSES[k][1].finditer(m[0]):
+                inside = run.end() - WINDOW + 1 - run.start()
+                if inside > 0:
+                    kinds[run.start() : run.start() + inside] = [k] * inside
+        bits = [CLASSES[k][2] for k in kinds]
+        for pattern in allowed:
+            for part in pattern.finditer(m[0]):
+                first, last = max(part.start() - WINDOW + 1, 0), min(part.end(), windows)
+                bits[first:last] = [inf] * (last - first)
+        spans += [(CLASSES[max(kinds[a : b - WINDOW + 1])][0], m.start() + a, m.start() + b) for a, b in random_stretches(m[0], WINDOW, bits)]
     return spans
 
 
@@ -77,8 +99,9 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
     """One row per row of ``docs(doc_id, text)`` with its secrets; offsets are in code points, ends exclusive.
 
     Columns: ``n_assign``, ``n_access`` and ``n_hex`` count matches of the known formats; ``base_spans``
-    lists these matches, and ``spans`` also random strings, as ``kind:start:end`` by start. Strings that
-    match a pattern of ``allowed`` are never reported as random; known formats always are reported.
+    lists these matches, and ``spans`` also random strings, as ``kind:start:end`` by start. What
+    matches a pattern of ``allowed`` is never reported as random, but the rest of its string can be;
+    known formats always are reported.
     Null and empty texts have no secrets. Other columns are ignored.
     """
     patterns = [re.compile(p) for p in allowed]

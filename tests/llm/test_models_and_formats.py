@@ -1,6 +1,7 @@
 """Search, mixing, secrets, chat format, language and quality models on small made-up inputs."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -58,6 +59,23 @@ def test_secrets(spark):
     assert got[5].base_spans == "" and got[5].spans == "entropy_alnum:4:24"
 
 
+def test_random_keys_inside_longer_strings():
+    # Keys are made up at random.
+    r, allowed = random.Random(8), [re.compile(p) for p in secrets.ALLOWED]
+    found = lambda text: [(k, text[a:b]) for k, a, b in secrets.random_strings(text, allowed)]
+    for _ in range(50):
+        digits = "".join(r.sample("0123456789ABCDEF" * 2, 32))
+        uuid = "-".join((digits[:8], digits[8:12], digits[12:16], digits[16:20], digits[20:]))
+        assert found(uuid) == [("entropy_hex", uuid)]
+        assert [k for k, x in found(f"SIG={digits}") if digits in x]
+    letters = "kXvQmZrLwTbNsYcHdJfP"
+    assert found(letters) == [("entropy_letters", letters)] and found(digits[:20]) == [("entropy_hex", digits[:20])]
+    key = "kX9vQ2mZr7Lw4TbN8sYc"
+    for before in ("sample/", "example_key=", "b3BlbnNzaC1rZXktdjEAAAAAAAAAAAAA"):
+        assert found(before + key)[-1][1].endswith(key)
+    assert found("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789+/") == []
+
+
 def test_window_entropy_matches_direct_count():
     r = random.Random(2)
     for _ in range(50):
