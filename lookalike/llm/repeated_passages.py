@@ -1,4 +1,4 @@
-"""Finds passages that documents share, by content-defined chunking with a gear rolling hash.
+"""Finds passages that occur again, in the same document or another, by content-defined chunking with a gear rolling hash.
 
 Texts are cut where the hash of the last 16 bytes is the smallest among neighbouring words. Cuts depend
 on the text around them alone, so an insertion moves no cut outside its surroundings, and a passage is
@@ -62,27 +62,36 @@ def chunk_texts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return owner, points[starts[cuts]] - points[offsets[owner]], points[stop] - points[offsets[owner]], ends - cuts, digests.view(np.int64)
 
 
+def seen_before(owner: np.ndarray, digest: np.ndarray) -> np.ndarray:
+    """Whether an earlier chunk of the same text has the same digest."""
+    order = np.lexsort((digest, owner))  # stable, so equal chunks stay in the order of the text
+    again = np.zeros(len(order), dtype=bool)
+    again[order[1:]] = (np.diff(owner[order]) == 0) & (np.diff(digest[order]) == 0)
+    return again
+
+
 def _chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, data, offsets in chunks(batch.column(1)):
             owner, start, end, words, digest = chunk_texts(data, offsets)
-            columns = [batch.column(0).take(pa.array(owner + first)), *(pa.array(x.astype(np.int32)) for x in (start, end, words)), pa.array(digest)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "end", "words", "digest"])
+            columns = [batch.column(0).take(pa.array(owner + first)), *(pa.array(x.astype(np.int32)) for x in (start, end, words)), pa.array(digest), pa.array(seen_before(owner, digest))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "end", "words", "digest", "again"])
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``(doc_id, start, end, words, first_doc_id)``: passages of ``docs(doc_id, text)`` that a document of smaller id has too.
+    """``(doc_id, start, end, words, first_doc_id)``: later copies of passages of ``docs(doc_id, text)``.
 
-    Chunks in a row that earlier documents have make up a passage if they hold at least
-    ``min_words`` words. Offsets are in code points. Up to a chunk of a shared passage may be missing at
-    either end. Repeats within a document don't count. Null and empty texts have no passages, rows
-    without doc_id take no part, and rows that repeat a doc_id count as one document.
+    The first copy is that of the least doc_id, and within a document the one that starts first.
+    Chunks in a row that are later copies make up a passage if they hold at least ``min_words`` words.
+    Offsets are in code points. Up to a chunk of a repeated passage may be missing at either end.
+    Null and empty texts have no passages, rows without doc_id take no part, and rows that repeat a
+    doc_id count as one document.
     """
     known = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    parts = known.mapInArrow(_chunk_batches, "doc_id long, start int, end int, words int, digest long")
+    parts = known.mapInArrow(_chunk_batches, "doc_id long, start int, end int, words int, digest long, again boolean")
     parts = staged(parts, "chunks")
-    first = parts.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where("first_doc_id < last").drop("last")
-    later = parts.join(first, "digest").where("doc_id > first_doc_id").select("doc_id", "start", "end", "words", "first_doc_id").distinct()
+    first = parts.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    later = parts.join(first, "digest").where("doc_id > first_doc_id OR again").select("doc_id", "start", "end", "words", "first_doc_id").distinct()
     line = Window.partitionBy("doc_id").orderBy("start", "end")
     begins = (F.col("start") > F.coalesce(F.lag("end").over(line), F.lit(-1))).cast("int")
     runs = later.withColumn("begins", begins).withColumn("run", F.sum("begins").over(line.rowsBetween(Window.unboundedPreceding, 0)))
@@ -95,7 +104,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, removed: str = "removed_words") -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and a column with the number of words cut.
 
-    The first document with a passage keeps it. Rows without doc_id keep their text. The new column
+    The first copy of a passage stays. Rows without doc_id keep their text. The new column
     takes a free name if ``docs`` has one of that name.
     """
     id_, spans, count = (free_name(docs, n) for n in ("passage_doc", "passage_spans", removed))

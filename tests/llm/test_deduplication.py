@@ -121,6 +121,20 @@ def test_every_shared_passage_of_51_words_is_found(spark):
         assert cut[r.doc_id].text == original[r.doc_id][: r.start] + original[r.doc_id][r.end :]
 
 
+def test_repeats_within_a_document_go(spark):
+    passage = " ".join(words(31, 80))
+    text = " ".join(f"{' '.join(words(300 + k, 40))} {passage}" for k in range(30))
+    rows = [(7, text, None), (7, text, None), (8, " ".join(words(32, 90)), None)]
+    cut = repeated_passages.without_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    middle = " ".join(passage.split()[20:60])
+    for r in cut:
+        assert r.text.count(middle) == (r.doc_id == 7) and (r.removed_words > 29 * 50) == (r.doc_id == 7)
+        assert r.doc_id == 7 or r.text == rows[2][1]
+    kept = next(r.text for r in cut if r.doc_id == 7)
+    assert kept.startswith(text[: text.index(passage) + len(passage)])
+    assert all(" ".join(words(300 + k, 40)) in kept for k in range(30))
+
+
 def test_items_inside_long_documents(spark):
     items = [(k, " ".join(words(k, 10 + 4 * k))) for k in range(12)] + [(50, "four words are few"), (51, None), (None, "x " * 9)]
     docs = [(k, " ".join(words(k + 500, 3000 * (k % 3)) + items[k][1].upper().split()), None) for k in range(12)]
