@@ -18,7 +18,6 @@ from lookalike.llm.shingles import chunks, lower
 
 BUCKETS = 1 << 15
 STEPS = 12
-MOST_LANGUAGES = 3
 #: Log-likelihood, in units of log(trigrams) / 2 per language, that a further language must bring.
 PENALTY = 20.0
 _LETTER = re.compile(r"[^\W\d_]")
@@ -95,10 +94,16 @@ def mixtures(owner: np.ndarray, bucket: np.ndarray, n: np.ndarray, texts: int, t
     shares, _ = fit(shares, STEPS)
     rank = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1)
     best, best_score = shares, np.full(texts, -np.inf)
-    for size in range(1, min(MOST_LANGUAGES, langs) + 1):
+    penalty = PENALTY * np.log(np.maximum(total, 2)) / 2
+    # No mixture is likelier than each trigram in the language where it is most frequent.
+    ceiling = np.zeros(texts)
+    ceiling[present] = np.add.reduceat(n * np.log(likelihood.max(axis=1)), starts)
+    for size in range(1, langs + 1):
+        if not (ceiling - penalty * size > best_score).any():
+            break
         chosen = np.where(rank < size, np.maximum(shares, 1e-6), 0)
         chosen, score = fit(chosen / chosen.sum(axis=1, keepdims=True), STEPS if size > 1 else 0)
-        score = score - PENALTY * size * np.log(np.maximum(total, 2)) / 2
+        score = score - penalty * size
         best = np.where((score > best_score)[:, None], chosen, best)
         best_score = np.maximum(score, best_score)
     return best

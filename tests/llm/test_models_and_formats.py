@@ -113,6 +113,17 @@ def test_languages_and_mixtures(spark):
     assert languages.identify(docs, *languages.learn(docs.limit(0))).where("lang_pred <> 'und'").count() == 0
 
 
+def test_a_document_in_five_languages(spark):
+    # Made-up languages with letters of their own.
+    r, letters = random.Random(7), ["abcd", "efgh", "ijkl", "mnop", "qrst", "uvwx"]
+    say = lambda k, n: " ".join("".join(r.choices(letters[k], k=5)) for _ in range(n))
+    docs = spark.createDataFrame([(i, say(i % 6, 80), f"l{i % 6}") for i in range(60)], "doc_id long, text string, lang string")
+    test = spark.createDataFrame([(1, " ".join(say(k, 500 - 50 * k) for k in range(5))), (2, say(5, 50))], "doc_id long, text string")
+    got = {x.doc_id: x for x in languages.identify(test, *languages.learn(docs)).collect()}
+    assert got[1].languages == ["l0", "l1", "l2", "l3", "l4"] and got[1].score == pytest.approx(0.25, abs=0.02)
+    assert got[2].languages == ["l5"]
+
+
 def test_model_learns_an_interaction():
     r = np.random.default_rng(1)
     x = r.random((4000, len(quality.FEATURES)))
