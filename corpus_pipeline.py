@@ -1,11 +1,13 @@
 """Turns raw documents into a training mix: quality, repeated lines, near duplicates, leaks, mixing.
 
 Every stage takes ``(spark, docs, folder)`` and returns a DataFrame. Its result is written as Parquet
-and read again as the next stage's documents. All stages but the last return the columns of documents.
+and read again as the next stage's documents. All stages return the columns of documents.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +40,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return decontamination.without_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return mixing.mix(docs)
+def mix_sources(spark: SparkSession, docs: DataFrame, folder: str, weights: Mapping[str | None, float] | None = None) -> DataFrame:
+    """The texts that the mix takes, by weight of their sources."""
+    mixed = mixing.mixed_texts(docs, weights)
+    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else mixed
 
 
 STAGES = [
@@ -51,9 +55,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Applies all stages to the documents of a folder."""
+def run(spark: SparkSession, folder: str, weights: Mapping[str | None, float] | None = None) -> DataFrame:
+    """Applies all stages to the documents of a folder; ``weights`` are those of ``mixing.mix``."""
+    settings = {"mixing": {"weights": weights}}
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, folder), f"pipeline_{name}")
+        docs = staged(stage(spark, docs, folder, **settings.get(name, {})), f"pipeline_{name}")
     return docs

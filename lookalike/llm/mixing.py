@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import heapq
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -15,6 +16,7 @@ from lookalike.llm.frames import staged
 BLOCK_WORDS = 32
 SHARD_WORDS = 250_000
 MAX_REPEATS = 3
+_SPACE = r"\x20\x09-\x0D"
 
 
 def apportion(weights: np.ndarray, seats: int) -> np.ndarray:
@@ -50,12 +52,20 @@ def targets(sizes: np.ndarray, weights: np.ndarray, most: float = MAX_REPEATS) -
         full |= over
 
 
-def _source_quotas(sources: pd.DataFrame) -> pd.DataFrame:
-    """Target and blocks of each source. Sources in order of their names weigh 1, 2, 3, 1, 2, 3, ..."""
-    sources = sources.assign(order=[k.encode() for k in sources["source_key"]]).sort_values("order").drop(columns="order")
-    sources["target"] = targets(sources["source_size"], np.arange(len(sources)) % 3 + 1)
-    sources["blocks"] = apportion(sources["target"], round(sources["source_size"].sum() / BLOCK_WORDS))
-    return sources
+def _source_quotas(weights: Mapping[str | None, float] | None) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Gives each source its target and blocks."""
+
+    def quotas(sources: pd.DataFrame) -> pd.DataFrame:
+        sources = sources.assign(order=[k.encode() for k in sources["source_key"]]).sort_values("order").drop(columns="order")
+        if weights is None:
+            shares = np.arange(len(sources)) % 3 + 1
+        else:
+            shares = np.array([weights.get(None if k == "~" else k[1:], 0) for k in sources["source_key"]], dtype=float)
+        sources["target"] = targets(sources["source_size"], shares)
+        sources["blocks"] = apportion(sources["target"], round(sources["source_size"].sum() / BLOCK_WORDS))
+        return sources
+
+    return quotas
 
 
 def _shard_quotas(shards: pd.DataFrame) -> pd.DataFrame:
@@ -64,41 +74,74 @@ def _shard_quotas(shards: pd.DataFrame) -> pd.DataFrame:
     return shards.assign(quota=apportion(shards["shard_size"], int(shards["blocks"].iloc[0])))
 
 
-def mix(docs: DataFrame, seed: int = 17) -> DataFrame:
-    """``(doc_id, size, source_size, target, taken)``: how many words the mix takes of each document.
+def _sized(docs: DataFrame, *more: Column) -> DataFrame:
+    key = F.coalesce(F.concat(F.lit("="), "source"), F.lit("~"))
+    words = F.coalesce(F.regexp_count("text", F.lit(rf"[^{_SPACE}]+")), F.lit(0)).cast("long")
+    return docs.select("doc_id", key.alias("source_key"), words.alias("size"), F.xxhash64("text").alias("version"), *more)
 
-    A document's size is its number of words. Each source gets a target, then a whole number of
-    equal blocks, which go to its shards by size. A shard lines up its documents in seeded order and
-    takes its blocks from a seeded place on, starting over at the end; a quota above the shard's size
-    first takes everything once or twice. So a source comes within about a block of its target, and
-    no document is taken more than three times.
 
-    Null texts and texts without words have size 0, and nothing is taken. Rows without source form
-    the last source. Repeated rows and rows without doc_id count like any other.
-    """
-    key = F.coalesce(F.concat(F.lit("="), "source"), F.lit("~"))
-    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sizes = staged(docs.select("doc_id", key.alias("source_key"), words.alias("size")), "sizes")
+def _with_spans(rows: DataFrame, sizes: DataFrame, weights: Mapping[str | None, float] | None, seed: int) -> DataFrame:
+    """``rows`` with ``source_size``, ``target`` and ``spans``; ``sizes`` are the same rows without further columns."""
     # One row per source, and below one row per shard: summaries, not documents.
     sources = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"))
-    sources = sources.groupBy().applyInPandas(_source_quotas, "source_key string, source_size long, target double, blocks long")
+    sources = sources.groupBy().applyInPandas(_source_quotas(weights), "source_key string, source_size long, target double, blocks long")
     sources = staged(sources, "sources")
     shards = F.ceil((F.col("source_size") + 1) / SHARD_WORDS)
-    dealt = sizes.join(sources, "source_key").withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), shards))
+    dealt = lambda df: df.join(sources, "source_key").withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), shards))
     quotas = (
-        dealt.groupBy("source_key", "shard")
+        dealt(sizes)
+        .groupBy("source_key", "shard")
         .agg(F.sum("size").alias("shard_size"), F.first("blocks").alias("blocks"))
         .groupBy("source_key")
         .applyInPandas(_shard_quotas, "source_key string, shard long, shard_size long, blocks long, quota long")
     )
-    line = Window.partitionBy("source_key", "shard").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "size")
-    placed = dealt.withColumn("end", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    line = Window.partitionBy("source_key", "shard").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "size", "version")
+    placed = dealt(rows).withColumn("end", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     placed = placed.join(quotas.drop("blocks"), ["source_key", "shard"])
     wanted = F.least(F.col("quota") * BLOCK_WORDS, F.col("shard_size") * MAX_REPEATS)
     start = F.pmod(F.xxhash64(F.lit(seed), "source_key", "shard"), F.greatest("shard_size", F.lit(1)))
     placed = placed.withColumns({"wanted": wanted, "start": start})
     placed = placed.withColumn("passes", F.when(F.col("shard_size") > 0, F.expr("wanted div shard_size")).otherwise(0))
     placed = placed.withColumn("stop", F.col("start") + F.col("wanted") - F.col("passes") * F.col("shard_size"))
-    inside = lambda shift: F.greatest(F.lit(0), F.least(F.col("end") + shift, "stop") - F.greatest(F.col("end") - F.col("size") + shift, "start"))
-    taken = F.col("passes") * F.col("size") + inside(F.lit(0)) + inside(F.col("shard_size"))
-    return placed.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    span = lambda a, b: F.struct(a.cast("long").alias("start"), b.cast("long").alias("stop"))
+    begin = F.col("end") - F.col("size")
+    inside = lambda shift: span(F.greatest(F.lit(0), F.col("start") - begin - shift), F.least("size", F.col("stop") - begin - shift))
+    spans = F.concat(F.array_repeat(span(F.lit(0), F.col("size")), F.col("passes").cast("int")), F.array(inside(F.lit(0)), inside(F.col("shard_size"))))
+    return placed.select(*rows.columns, "source_size", "target", F.filter(spans, lambda x: x["stop"] > x["start"]).alias("spans"))
+
+
+def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, seed: int = 17) -> DataFrame:
+    """``(doc_id, size, source_size, target, taken, spans)``: which words the mix takes of each document.
+
+    A document's size is its number of words. Each source gets a target, then a whole number of
+    equal blocks, which go to its shards by size. A shard lines up its documents in seeded order and
+    takes its blocks from a seeded place on, starting over at the end; a quota above the shard's size
+    first takes everything once or twice. So a source comes within about a block of its target, and
+    no document is taken more than three times.
+
+    ``weights`` has a weight for each source, and under None that of rows without source; sources it
+    leaves out are not taken. By default, sources in order of their names weigh 1, 2, 3, 1, 2, 3, ...
+    ``spans`` lists ``start`` and ``stop`` of the words taken, once for each time, and ``taken`` is
+    their number.
+
+    Null texts and texts without words have size 0, and nothing is taken. Rows without source form
+    the last source. Repeated rows and rows without doc_id count like any other.
+    """
+    sizes = staged(_sized(docs), "sizes")
+    taken = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["stop"] - x["start"])
+    return _with_spans(sizes, sizes, weights, seed).select("doc_id", "size", "source_size", "target", taken.alias("taken"), "spans")
+
+
+def mixed_texts(docs: DataFrame, weights: Mapping[str | None, float] | None = None, seed: int = 17) -> DataFrame:
+    """The mix itself: a row of ``docs`` for each span that ``mix`` takes, with these words as its ``text``.
+
+    White space between the words stays. A document taken twice gives two rows, one not taken gives none.
+    """
+    rows = _sized(docs, F.struct(*docs.columns).alias("row"))
+    spans = _with_spans(rows, staged(_sized(docs), "sizes"), weights, seed).select("row", "size", F.explode("spans").alias("span"))
+    text, start, stop = F.col("row")["text"], F.col("span")["start"], F.col("span")["stop"]
+    blank = F.lit(" \t\n\x0b\x0c\r")
+    words = F.split(F.ltrim(text, blank), rf"(?<=[{_SPACE}])(?=[^{_SPACE}])", -1)
+    part = F.rtrim(F.array_join(F.slice(words, (start + 1).cast("int"), (stop - start).cast("int")), ""), blank)
+    piece = F.when(stop - start == F.col("size"), text).otherwise(part)
+    return spans.select(*((piece if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns))

@@ -51,7 +51,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
-    return mixing.mix(_table(spark, folder, "documents"))
+    """How many words the mix takes of each document."""
+    return mixing.mix(_table(spark, folder, "documents")).drop("spans")
 
 
 def document_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:

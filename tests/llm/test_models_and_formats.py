@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lookalike.llm import chat, languages, mixing, quality, secrets, vector_search
 from lookalike.llm.queries import document_scores
@@ -47,6 +48,25 @@ def test_mix_meets_targets(spark):
     assert got.sort_values(["doc_id", "size"])["taken"].tolist() == again.sort_values(["doc_id", "size"])["taken"].tolist()
 
 
+def test_mix_gives_the_words_taken(spark):
+    r = random.Random(9)
+    text = lambda i: " \n" + "".join(f"d{i}w{k}" + r.choice([" ", "\n\n", "\t "]) for k in range(r.randint(0, 300)))
+    rows = [(i, text(i), ["a", "b", "c", None][i % 4]) for i in range(200)] + [(900, None, "a"), (901, "", "b")]
+    df, weights = spark.createDataFrame(rows, "size long, text string, source string").withColumn("doc_id", F.col("size")), {"a": 1, "b": 6, None: 1}
+    counts = {x.doc_id: x for x in mixing.mix(df, weights).collect()}
+    taken, by = {}, dict.fromkeys(["a", "b", "c", None], 0)
+    for x in mixing.mixed_texts(df, weights).collect():
+        assert x.text and x.text in rows[x.doc_id][1] and x.size == x.doc_id
+        taken.setdefault(x.doc_id, []).extend(x.text.split())
+        by[x.source] += len(x.text.split())
+    for i, t, _ in rows:
+        words = (t or "").split()
+        assert sorted(taken.get(i, [])) == sorted(w for s in counts[i].spans for w in words[s.start : s.stop])
+        assert counts[i].taken == len(taken.get(i, []))
+    target = {rows[x.doc_id][2]: x.target for x in counts.values() if x.doc_id < 200}
+    assert by["c"] == 0 and by["b"] > 2 * by["a"] and all(abs(by[s] - target[s]) <= 2 * mixing.BLOCK_WORDS for s in by)
+
+
 def test_secrets(spark):
     # Keys and passwords below are made up.
     key, digits = "AKIA" + "Q7" * 9, "0f1e2d3c4b5a69788796a5b4c3d2e1f0"
