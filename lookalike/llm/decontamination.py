@@ -1,15 +1,15 @@
-"""Finds benchmark items inside documents by size-partitioned MinHash containment search.
+"""Finds benchmark items inside documents by MinHash containment search.
 
 Built-in Spark functions only. The similarity of a short item and a long document is close to 0
 however much of the item it holds, so signatures of documents would miss it. Instead each item keeps
-its smallest shingle hashes (a bottom-k sketch), and items are partitioned by size: a larger item's
-sketch ends at a lower hash. Documents are read once, whatever their length, and only hashes below
-the ceilings are looked up. Hits are then checked by exact containment.
+its smallest shingle hashes (a bottom-k sketch). Documents are read once, whatever their length, and
+their hashes up to the highest one of any sketch are looked up. Partitions by item size would save no
+lookup, as the smallest items need all of these. Hits are then checked by exact containment.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lookalike.llm.frames import staged, with_computed
@@ -30,10 +30,6 @@ def _with_shingles(df: DataFrame, key: str) -> DataFrame:
     return words.select(key, hashed.alias("shingles"))
 
 
-def _size_partition(shingles: Column) -> Column:
-    return F.floor(F.log2(F.size(shingles)))
-
-
 def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """``(doc_id, item_id, containment)`` where ``docs`` hold at least this share of an item's shingles.
 
@@ -43,11 +39,9 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     """
     wanted = _with_shingles(items.where("item_id IS NOT NULL"), "item_id").select("item_id", F.explode("shingles").alias("hash")).distinct()
     grouped = wanted.groupBy("item_id").agg(F.sort_array(F.collect_list("hash")).alias("hashes"))
-    grouped = staged(grouped.withColumn("size_class", _size_partition(F.col("hashes"))), "items")
-    sketches = grouped.select("item_id", "size_class", F.explode(F.slice("hashes", 1, SKETCH)).alias("hash"))
-    ceilings = sketches.groupBy("size_class").agg(F.max("hash").alias("ceiling"))
-    sketches = staged(sketches.select("item_id", "hash"), "sketches")
-    highest = ceilings.agg(F.max("ceiling")).first()[0]
+    grouped = staged(grouped, "items")
+    sketches = staged(grouped.select("item_id", F.explode(F.slice("hashes", 1, SKETCH)).alias("hash")), "sketches")
+    highest = sketches.agg(F.max("hash")).first()[0]
 
     # An outer explode, as Spark filters an inner one by size first and so computes the arrays twice.
     known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
