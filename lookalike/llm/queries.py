@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lookalike.llm import (
     decontamination,
     languages,
+    main_text,
     mixing,
     near_duplicates,
     quality,
@@ -86,3 +87,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = languages.learn(docs.where(~held_out()))
     found = languages.identify(docs, *model)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "languages")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    model = main_text.learn([page for layout in main_text.labelled_pages() for page in layout])
+    found = main_text.with_main_text(_table(spark, folder, "pages"), model)
+    return found.select("page_id", "url", "text", F.length("text").alias("n_chars"))
