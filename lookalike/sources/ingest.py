@@ -142,12 +142,12 @@ def ingest_segment_history(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     ``seg_code`` is compared after trimming and upper-casing; codes starting
     with ``NON_`` are non-member months, every other code is a member month.
-    ``wealth_segment`` is trimmed and lower-cased (``affluent`` or ``high net
+    The last column, the segment, is trimmed and lower-cased (``affluent`` or ``high net
     worth``). Rows with an unreadable month or no ``seg_code`` are quarantined.
     Of several rows in one month one survives whole: a member row before others,
     then the highest code, then the highest segment.
     """
-    raw = raw.select("hh_id_in_wh", "seg_code", "business_date", "wealth_segment")
+    raw = raw.select("hh_id_in_wh", "seg_code", "business_date", F.col(raw.columns[-1]).alias("segment"))
     month = parse_date_text("business_date")
     code = F.upper(strip_white_space("seg_code"))
     reason = (
@@ -160,7 +160,7 @@ def ingest_segment_history(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.trunc(month, "month").alias("business_date"),
         code.alias("seg_code"),
         (~code.startswith("NON_")).alias("is_member"),
-        F.nullif(F.lower(strip_white_space("wealth_segment")), F.lit("")).alias("member_segment"),
+        F.nullif(F.lower(strip_white_space("segment")), F.lit("")).alias("member_segment"),
     )
     best = F.max(F.struct("is_member", "seg_code", "member_segment")).alias("best")
     clean = typed.groupBy("hh_id_in_wh", "business_date").agg(best).select("hh_id_in_wh", "business_date", "best.*")

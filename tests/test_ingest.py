@@ -109,7 +109,7 @@ def test_segment_history_normalizes_codes(spark):
     rows = [(1, "NON_PWM", "2023-01-01", None), (1, " pwm", "2023-02-01", "High Net Worth "),
             (1, "PWM", "2023-02-01", "high net worth"), (1, None, "2023-03-01", None), (1, "PWM", "bad", None)]
     clean, quarantine = ingest.ingest_segment_history(
-        spark.createDataFrame(rows, "hh_id_in_wh long, seg_code string, business_date string, wealth_segment string")
+        spark.createDataFrame(rows, "hh_id_in_wh long, seg_code string, business_date string, segment string")
     )
     got = sorted((r.business_date, r.is_member, r.member_segment) for r in clean.collect())
     assert got == [(dt.date(2023, 1, 1), False, None), (dt.date(2023, 2, 1), True, "high net worth")]

@@ -38,7 +38,7 @@ def test_one_whole_segment_row_survives_a_month(spark):
         (1, "NON_Z", "2023-01-01", None), (1, " prem", "2023-01-15", "Affluent "), (1, "PREM", " 2023-01-01 ", None),
         (2, "NON_A", "2023-01-01", " "), (3, " ", "2023-01-01", None), (4, "PREM", "2023-02-30", None),
     ]
-    raw = spark.createDataFrame(rows, "hh_id_in_wh long, seg_code string, business_date string, wealth_segment string")
+    raw = spark.createDataFrame(rows, "hh_id_in_wh long, seg_code string, business_date string, segment string")
     clean, quarantine = ingest.ingest_segment_history(raw)
     month = dt.date(2023, 1, 1)
     assert sorted(map(tuple, clean.collect())) == [(1, month, "PREM", True, "affluent"), (2, month, "NON_A", False, None)]

@@ -1,5 +1,7 @@
 import datetime as dt
 
+import numpy as np
+
 from lookalike.operators import search, segments
 
 D = dt.date
@@ -47,3 +49,36 @@ def test_split_population_and_conversions(spark):
     assert conv == {2}
     elig = {r.hh_id_in_wh for r in segments.eligible_candidates(snaps, seg, "2023-02-15").collect()}
     assert elig == {2, 4, 5}
+
+
+def test_many_terms_equal_plain_search(spark, monkeypatch):
+    """100,000 terms, some shorter than an index entry, some beyond the basic plane, over texts cut into small pieces."""
+    monkeypatch.setattr(search, "PIECE", 500)
+    random = np.random.default_rng(11)
+    words = ["".join(w) for w in random.choice(list("abcdé_.😀\n"), (3000, 6))]
+    texts = ["".join(random.choice(words, n)) for n in (0, 1, 40, 2000, 2000)] + ["abc"]
+    whole = "\0".join(texts)
+    cuts = [whole[i : i + n] for i, n in zip(random.integers(0, len(whole) - 40, 50_000), random.integers(1, 40, 50_000))]
+    made = ["".join(w) for n in (2, 3, 4, 5, 8) for w in random.choice(list("abcdé_.😀"), (12_000, n))]
+    terms = list({t for t in cuts + made if "\0" not in t} | {f"absent {i}" for i in range(50_000)})
+    assert len(terms) > 100_000
+    docs = spark.createDataFrame([(t,) for t in texts + [texts[3], None]], "text string").repartition(4)
+    found = search.term_presence(spark.createDataFrame([(t,) for t in terms], "term string"), docs)
+    assert "NestedLoop" not in found._jdf.queryExecution().toString() and "Cartesian" not in found._jdf.queryExecution().toString()
+    got = {r.term: r.found for r in found.collect()}
+    assert got == {t: any(t in x for x in texts) for t in terms}
+
+
+def test_no_terms_and_no_files(spark):
+    terms, docs = spark.createDataFrame([("a",), ("abcdef",)], "term string"), spark.createDataFrame([("abc",)], "text string")
+    assert search.term_presence(terms.limit(0), docs).collect() == []
+    assert {r.found for r in search.term_presence(terms, docs.limit(0)).collect()} == {False}
+
+
+def test_folders_are_searched_at_any_depth(spark, tmp_path):
+    for name in ("a/b/c/deep.txt", ".hidden/_x", "a/terms.csv", "terms.csv"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(f"text in {name}")
+    (tmp_path / "terms.csv").write_text("values\nin a/b\nin .hidden\nin a/terms\n")
+    found = search.search_folder(spark, str(tmp_path))
+    assert {r.term: r.found for r in found.collect()} == {"in a/b": True, "in .hidden": True, "in a/terms": False}
