@@ -13,66 +13,66 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HEAD, END = "### ", "\n</turn>\n"
-#: An end mark within a text, with the backslashes that keep it from ending the turn.
-_MARK = re.compile(r"\\*</turn>")
-_ESCAPED = re.compile(r"\\(\\*</turn>)")
+#: What the template gives a meaning, also where backslashes already break it up.
+_MARK = re.compile(r"(^###|<)(\\*)( |/turn>)", re.M)
+_CONTROL = re.compile(r"^### |</turn>", re.M)
 
 Turn = tuple[str, str]
 
 
+def _is_mark(found: re.Match) -> bool:
+    return (found[1] == "<") == (found[3] != " ")
+
+
 def escape(text: str) -> str:
-    return _MARK.sub(lambda m: "\\" + m[0], text)
+    """Puts a backslash into each mark, so that none is left whole."""
+    return _MARK.sub(lambda m: f"{m[1]}\\{m[2]}{m[3]}" if _is_mark(m) else m[0], text)
 
 
 def unescape(text: str) -> str:
-    return _ESCAPED.sub(r"\1", text)
+    return _MARK.sub(lambda m: f"{m[1]}{m[2][1:]}{m[3]}" if _is_mark(m) else m[0], text)
 
 
-def render(turns: list[Turn], escaped: set[int]) -> tuple[str, list[tuple[int, int]]]:
-    """The rendered conversation and the span of each text; a head ending in ``\\`` marks an escaped text."""
-    parts, spans, at = [], [], 0
-    for i, (role, text) in enumerate(turns):
-        head = HEAD + role.replace("\\", "\\\\").replace("\n", "\\n") + (" \\" if i in escaped else "") + "\n"
-        body = escape(text) if i in escaped else text
-        spans.append((at + len(head), at + len(head) + len(body)))
-        parts += [head, body, END]
-        at = spans[-1][1] + len(END)
-    return "".join(parts), spans
+def _head(role: str) -> str:
+    return HEAD + role.replace("\\", "\\\\").replace("\n", "\\n") + "\n"
 
 
 def parse(rendered: str) -> list[Turn]:
     """The turns of a rendered conversation, up to the first place that breaks the grammar."""
     turns, at = [], 0
     while rendered.startswith(HEAD, at):
-        line = rendered.find("\n", at)
-        stop = rendered.find(END, line + 1)
-        if line < 0 or stop < 0:
+        start = rendered.find("\n", at) + 1
+        mark = start and _CONTROL.search(rendered, start)
+        if not mark or not rendered.startswith(END, mark.start() - 1) or mark.start() == start:
             break
-        head, text = rendered[at + len(HEAD) : line], rendered[line + 1 : stop]
-        if head.endswith(" \\"):
-            head, text = head[:-2], unescape(text)
-        turns.append((re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], head), text))
-        at = stop + len(END)
+        role = re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], rendered[at + len(HEAD) : start - 1])
+        turns.append((role, unescape(rendered[start : mark.start() - 1])))
+        at = mark.start() - 1 + len(END)
     return turns
 
 
 def format_turns(turns: list[Turn]) -> tuple[str, list[tuple[int, int]]]:
-    """Renders, parses and compares, and escapes the first text that came back changed, until none does."""
-    escaped: set[int] = set()
-    while True:
-        rendered, spans = render(turns, escaped)
-        back = parse(rendered)
-        if back == turns:
-            return rendered, spans
-        wrong = next((i for i, t in enumerate(turns) if i >= len(back) or back[i] != t), len(turns) - 1)
-        if wrong in escaped:
-            raise ValueError(f"turn {wrong} can't be rendered")
-        escaped.add(wrong)
+    """The rendered conversation and the span of each text.
+
+    Each turn is rendered, parsed and compared, and its text escaped until it comes back as it was.
+    A turn that does so alone does so in any conversation, as the parser never looks past its end mark.
+    """
+    parts, spans, at = [], [], 0
+    for role, text in turns:
+        head, body = _head(role), text
+        while parse(head + body + END) != [(role, text)]:
+            if body != text:
+                raise ValueError("a text can't be rendered")
+            body = escape(text)
+        spans.append((at + len(head), at + len(head) + len(body)))
+        parts += [head, body, END]
+        at = spans[-1][1] + len(END)
+    return "".join(parts), spans
 
 
 def masked_texts(rendered: str, spans: list[tuple[int, int]]) -> list[str]:
     """The original texts under a mask of text spans."""
-    return [unescape(rendered[a:b]) if rendered.endswith(" \\\n", 0, a) else rendered[a:b] for a, b in spans]
+    return [unescape(rendered[a:b]) for a, b in spans]
 
 
 def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:

@@ -20,13 +20,18 @@ BUCKETS = 1 << 15
 STEPS = 12
 #: Log-likelihood, in units of log(trigrams) / 2 per language, that a further language must bring.
 PENALTY = 20.0
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_SIGN = re.compile(r"[^\W\d_]")
 
 # Bytes that are no letters, all alike; bytes of non-ASCII characters count as letters.
 _PLAIN = np.arange(256, dtype=np.uint32)
 _PLAIN[[b for b in range(128) if not chr(b).isalpha()]] = 32
 
 
+def _has_letter(text: str) -> bool:
+    """Whether any sign is a letter; fractions, Roman numerals and circled digits are none."""
+    return any(found[0].isalpha() for found in _WORD_SIGN.finditer(text))
+
+
 def trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(text, bucket, count)`` of the hashed byte trigrams that lie within a text and hold a letter."""
     plain = _PLAIN[data]
@@ -123,7 +128,7 @@ def identify(docs: DataFrame, langs: list[str], table: np.ndarray) -> DataFrame:
             for first, data, offsets in chunks(lower(batch.column(1))):
                 n = len(offsets) - 1
                 part = batch.slice(first, n)
-                known = np.array([bool(langs) and bool(_LETTER.search(t.as_py() or "")) for t in part.column(1)], dtype=bool)
+                known = np.array([bool(langs) and _has_letter(t.as_py() or "") for t in part.column(1)], dtype=bool)
                 shares = mixtures(*trigrams(data, offsets), n, table) if langs else np.zeros((n, 1))
                 order = np.argsort(-shares, axis=1, kind="stable")
                 sets = [[names[j] for j in o if s[j] > 0] if k else [] for o, s, k in zip(order, shares, known)]

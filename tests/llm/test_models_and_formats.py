@@ -118,6 +118,15 @@ def test_conversations_come_back_exactly(spark):
         turns = sorted([(-1 if t is None else t, role or "", text or "") for c, t, role, text in rows if c == x.conv_id])
         assert chat.parse(x.formatted) == [t[1:] for t in turns]
         assert chat.masked_texts(x.formatted, x.loss_spans) == [t[2] for t in turns if t[1] == "assistant"]
+        assert x.formatted.count("</turn>") == x.formatted.count("\n</turn>\n") == len(turns)
+
+
+def test_no_template_mark_stays_whole_within_a_text():
+    # A made-up turn that looks like parts of the template.
+    text = "### user\n\\### Assistant: </turn> ok <\\/turn>"
+    rendered, [(start, stop)] = chat.format_turns([("user", text)])
+    assert "</turn>" not in rendered[start:stop] and not rendered.startswith("### ", start)
+    assert chat.parse(rendered) == [("user", text)]
 
 
 def test_languages_and_mixtures(spark):
@@ -126,9 +135,9 @@ def test_languages_and_mixtures(spark):
     say = lambda letters, n: " ".join("".join(r.choices(letters, k=5)) for _ in range(n))
     rows = [(i, say("abcdef", 60), "x") for i in range(30)] + [(i, say("éfghijk", 60), "y") for i in range(30, 60)] + [(99, "zz", None), (98, None, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    test = [(1, say("abcdef", 9)), (2, say("éfghijk", 9)), (3, say("abcdef", 200) + say("éfghijk", 100)), (4, None), (5, "12 !?"), (6, "")]
+    test = [(1, say("abcdef", 9)), (2, say("éfghijk", 9)), (3, say("abcdef", 200) + say("éfghijk", 100)), (4, None), (5, "12 !?"), (6, ""), (7, "½ ² ③ Ⅷ")]
     got = {x.doc_id: x for x in languages.identify(spark.createDataFrame(test, "doc_id long, text string"), *languages.learn(docs)).collect()}
-    assert [got[i].lang_pred for i in range(1, 7)] == ["x", "y", "x", "und", "und", "und"]
+    assert [got[i].lang_pred for i in range(1, 8)] == ["x", "y", "x", "und", "und", "und", "und"]
     assert got[3].languages == ["x", "y"] and got[3].score == pytest.approx(2 / 3, abs=0.05) and got[1].languages == ["x"]
     assert languages.identify(docs, *languages.learn(docs.limit(0))).where("lang_pred <> 'und'").count() == 0
 
