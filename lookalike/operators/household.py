@@ -76,12 +76,18 @@ def _moving_mean(values: list[Column], present: list[Column]) -> Column:
     return F.when(n >= 1, total / n)
 
 
-def with_row_helpers(rows: DataFrame) -> DataFrame:
+def with_row_helpers(rows: DataFrame, with_edge: bool = False) -> DataFrame:
     """Per-row inputs of the sequence features: step slope, 3-row mean and std.
 
-    Rows of a household are ordered by ``business_date`` then ``ar_id``.
+    Rows of a household are ordered by ``business_date`` then ``ar_id``. ``with_edge`` adds ``edge``: the
+    row and the one before it, from which the features of later rows can be continued.
     """
-    seq = with_preceding(rows, HH, "business_date", "ar_id", [BAL, "business_date"], depth=2)
+    values = [BAL, "business_date", *(["ar_id"] if with_edge else [])]
+    seq = with_preceding(rows, HH, "business_date", "ar_id", values, depth=2)
+    if with_edge:
+        own = F.struct("business_date", "ar_id", BAL)
+        before = F.struct(*(F.col(f"prev1_{c}").alias(c) for c in ("business_date", "ar_id", BAL)))
+        seq = seq.withColumn("edge", F.when(F.col("has_prev1"), F.array(before, own)).otherwise(F.array(own))).drop("prev1_ar_id", "prev2_ar_id")
     cur = F.col(BAL)
     p1, p2 = F.col(f"prev1_{BAL}"), F.col(f"prev2_{BAL}")
     has1, has2 = F.col("has_prev1"), F.col("has_prev2")
@@ -162,7 +168,11 @@ def household_feature_table(
         HH, "ar_id", "business_date", "open_date", BAL, LEDGER, "prd_name", "st_code", "cntry_code", "ar_type_code"
     )
     rows = with_row_helpers(standardize_products(rows, product_map))
-    table = rows.groupBy(HH).agg(*household_aggregates(as_of, flags))
+    return fill_features(rows.groupBy(HH).agg(*household_aggregates(as_of, flags)))
+
+
+def fill_features(table: DataFrame) -> DataFrame:
+    """``table`` with 0 for features that are NULL."""
     fill = {c: 0 for c in NUMERIC_FEATURES if c in _BIGINT_FEATURES}
     fill.update({c: 0.0 for c in NUMERIC_FEATURES if c not in _BIGINT_FEATURES})
     return table.fillna(fill)

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lookalike.operators import household, periods, prospects, segments
+from lookalike.operators import household, monthly, periods, prospects, segments
 from lookalike.plans import inputs
 from lookalike.session import ensure_checkpoint_dir, scratch_dir
 from lookalike.sources import sinks
@@ -25,12 +25,6 @@ from lookalike.sources import sinks
 SEGMENTS = ("affluent", "high net worth")
 
 
-#: Snapshot columns that features and populations are made of.
-SNAPSHOT_INPUTS = [
-    prospects.HH, "ar_id", "business_date", "open_date", household.BAL, household.LEDGER, "prd_name", "st_code", "cntry_code", "ar_type_code",
-]
-
-
 @dataclass
 class Cohorts:
     """Households with their features at one date: each segment's members and their number, and eligible candidates."""
@@ -41,10 +35,12 @@ class Cohorts:
     candidates: DataFrame
 
 
-def cohorts(snaps: DataFrame, segs: DataFrame, products: DataFrame, as_of: str | dt.date) -> Cohorts:
-    """The cohorts of ``as_of``; segments without members are left out."""
+def cohorts(snaps: DataFrame, segs: DataFrame, table: DataFrame, as_of: str | dt.date) -> Cohorts:
+    """The cohorts of ``as_of``, whose household features are in ``table``; segments without members are left out.
+
+    Of ``snaps`` only households and dates count.
+    """
     ensure_checkpoint_dir(snaps.sparkSession)
-    table = household.household_feature_table(snaps, products, as_of).checkpoint()
     population = segments.split_population(snaps, segs, as_of).where(F.col("population").isin(*SEGMENTS)).select(prospects.HH, "population").checkpoint()
     sizes = {r["population"]: r["n"] for r in table.join(population, prospects.HH).groupBy("population").agg(F.count("*").alias("n")).collect()}
     members = {
@@ -55,7 +51,10 @@ def cohorts(snaps: DataFrame, segs: DataFrame, products: DataFrame, as_of: str |
 
 
 def read_cohorts(spark: SparkSession, root: str, as_of: str | dt.date) -> Cohorts:
-    found = cohorts(inputs.clean_snapshots(spark, root), inputs.clean_segments(spark, root), inputs.product_map(spark, root), as_of)
+    snaps = inputs.clean_snapshots(spark, root)
+    ensure_checkpoint_dir(spark)
+    table = household.household_feature_table(snaps, inputs.product_map(spark, root), as_of).checkpoint()
+    found = cohorts(snaps, inputs.clean_segments(spark, root), table, as_of)
     if not found.members:
         raise ValueError(f"no segment has members on {as_of}")
     return found
@@ -192,21 +191,23 @@ def prospect_backtest(
     previous cutoff, alert flags when a metric is not above its threshold, and
     the mean and variance of the listed prospects' similarity scores. Without
     ``cutoffs`` it covers every month end that has a year of history before it
-    and a whole conversion period after it. Cutoffs run side by side as
-    independent Spark jobs over clean tables that are stored once.
+    and a whole conversion period after it. One pass over the snapshots gives the
+    features of all month ends; then cutoffs run side by side as independent jobs.
     """
     from lookalike.operators import monitoring
 
-    snaps = sinks.stored(inputs.clean_snapshots(spark, root).select(*SNAPSHOT_INPUTS), "backtest_snapshots")
-    segs = sinks.stored(inputs.clean_segments(spark, root), "backtest_segments")
     products = inputs.product_map(spark, root)
+    states = sinks.stored(monthly.monthly_states(inputs.clean_snapshots(spark, root), products), "household_months")
+    snaps = states.select(household.HH, F.col("first_date").alias("business_date"))
+    segs = sinks.stored(inputs.clean_segments(spark, root), "backtest_segments")
     days = [household.as_date(c) for c in cutoffs] if cutoffs else usable_month_ends(snaps, segs, months)
+    tables = sinks.stored(monthly.features_at(states, days, products), "features_by_month_end", partition_by=["as_of"])
     out = scratch_dir(spark, "prospect_backtest")
 
     def run(as_of: dt.date) -> None:
         actual = segments.valid_conversions(snaps, segs, as_of, months).select(prospects.HH)
         actual.write.parquet(f"{out}/actual/as_of={as_of}")
-        found = cohorts(snaps, segs, products, as_of)
+        found = cohorts(snaps, segs, tables.where(F.col("as_of") == F.lit(as_of)).drop("as_of"), as_of)
         if found.members:
             list_segments(found)[0].select(prospects.HH, "score").write.parquet(f"{out}/lists/as_of={as_of}")
 
