@@ -96,24 +96,40 @@ def product_interaction_intensity(snapshots: DataFrame, as_of: str | dt.date = "
     ).withColumn("avg_interactions_per_user", F.col("row_count") / F.col("parties"))
 
 
-def approx_product_user_counts(snapshots: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct parties and accounts per product and month (HyperLogLog++).
+#: Registers of a distinct-count sketch, as a power of two: 1.6 % standard error, and exact counts of some hundred values.
+SKETCH_BITS = 12
+
+
+def product_month_sketches(snapshots: DataFrame) -> DataFrame:
+    """Rows, parties and accounts per product and month, with parties and accounts as sketches that merge over months.
 
     Sketches merge map-side, so a hot product costs no more than a cold one.
-    Estimates are capped at the exact row count.
     """
     month = F.trunc("business_date", "month").alias("month")
-    out = snapshots.groupBy("prd_name", month).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.approx_count_distinct("ip_id", rsd).alias("approx_parties"),
-        F.approx_count_distinct("ar_id", rsd).alias("approx_accounts"),
-    )
-    return out.withColumns(
-        {
-            "approx_parties": F.least("approx_parties", "row_count"),
-            "approx_accounts": F.least("approx_accounts", "row_count"),
-        }
-    )
+    sketch = lambda c: F.hll_sketch_agg(c, F.lit(SKETCH_BITS))
+    return snapshots.groupBy("prd_name", month).agg(F.count("*").alias("row_count"), sketch("ip_id").alias("parties"), sketch("ar_id").alias("accounts"))
+
+
+def _estimate(sketch: str) -> Column:
+    return F.least(F.hll_sketch_estimate(sketch), F.col("row_count"))
+
+
+def approx_product_user_counts(snapshots: DataFrame) -> DataFrame:
+    """Approximate distinct parties and accounts per product and month; small counts are exact."""
+    found = product_month_sketches(snapshots)
+    return found.select("prd_name", "month", "row_count", _estimate("parties").alias("approx_parties"), _estimate("accounts").alias("approx_accounts"))
+
+
+def product_reach(sketches: DataFrame) -> DataFrame:
+    """Rows and approximate distinct parties of each product over every span of months that begins and ends with rows.
+
+    ``sketches`` are stored ``product_month_sketches``; a party seen in several months counts once.
+    """
+    spans = sketches.select("prd_name", F.col("month").alias("first_month"))
+    spans = spans.join(sketches.select("prd_name", F.col("month").alias("last_month")), "prd_name").where("first_month <= last_month")
+    months = spans.join(sketches, "prd_name").where("month BETWEEN first_month AND last_month")
+    merged = months.groupBy("prd_name", "first_month", "last_month").agg(F.sum("row_count").alias("row_count"), F.hll_union_agg("parties").alias("parties"))
+    return merged.select("prd_name", "first_month", "last_month", "row_count", _estimate("parties").alias("approx_parties"))
 
 
 PERCENTILES = (10, 25, 50, 75, 90)

@@ -171,6 +171,12 @@ def approx_product_user_counts(spark: SparkSession, root: str) -> DataFrame:
     return product.approx_product_user_counts(inputs.clean_snapshots(spark, root))
 
 
+def product_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Parties reached per product over any span of months, from one stored sketch per product and month."""
+    sketches = product.product_month_sketches(inputs.clean_snapshots(spark, root)).drop("accounts")
+    return product.product_reach(sinks.stored(sketches, "product_month_sketches"))
+
+
 def approx_balance_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return product.approx_balance_quantiles(inputs.clean_snapshots(spark, root), AS_OF)
 

@@ -97,3 +97,27 @@ def test_running_balance_keeps_the_opening_columns_first(spark, sf0001):
 
     openings = inputs.clean_openings(spark, sf0001)
     assert jobs.product_running_balance(spark, sf0001).columns[: len(openings.columns)] == openings.columns
+
+
+def test_sketched_counts_are_close_and_exact_when_small(spark):
+    months = "ADD_MONTHS(DATE'2023-01-15', CAST(id % 4 AS INT)) AS business_date"
+    rows = spark.range(60_000).selectExpr("IF(id % 50 = 0, 'rare', 'common') AS prd_name", months, "id % 17011 AS ip_id", "id % 60 AS ar_id")
+    rows = rows.where("NOT (prd_name = 'rare' AND month(business_date) = 3)")
+    sketches = product.product_month_sketches(rows)
+    pdf = rows.toPandas()
+    pdf["month"] = [d.replace(day=1) for d in pdf["business_date"]]
+    for r in product.approx_product_user_counts(rows).collect():
+        own = pdf[(pdf["prd_name"] == r.prd_name) & (pdf["month"] == r.month)]
+        assert r.row_count == len(own) and r.approx_accounts == own["ar_id"].nunique()
+        assert abs(r.approx_parties - own["ip_id"].nunique()) <= 0.05 * own["ip_id"].nunique()
+    spans = product.product_reach(sketches).collect()
+    assert len(spans) == 10 + len({d for d in pdf[pdf["prd_name"] == "rare"]["month"]}) * (len({d for d in pdf[pdf["prd_name"] == "rare"]["month"]}) + 1) // 2
+    for r in spans:
+        own = pdf[(pdf["prd_name"] == r.prd_name) & pdf["month"].between(r.first_month, r.last_month)]
+        assert r.row_count == len(own) and abs(r.approx_parties - own["ip_id"].nunique()) <= 0.05 * own["ip_id"].nunique()
+
+
+def test_interaction_intensity_counts_rows_per_party(spark):
+    rows = [(dt.date(2023, 1, 1), "a", 1), (dt.date(2023, 1, 1), "a", 1), (dt.date(2023, 2, 1), "a", 2), (dt.date(2024, 2, 1), "a", 3), (None, "b", 4)]
+    got = product.product_interaction_intensity(spark.createDataFrame(rows, "open_date date, prd_name string, ip_id long")).collect()
+    assert [tuple(r) for r in got] == [("a", 3, 2, 1.5)]
