@@ -2,9 +2,9 @@
 
 Built-in Spark functions only. The similarity of a short item and a long document is close to 0
 however much of the item it holds, so signatures of documents would miss it. Instead each item keeps
-its smallest shingle hashes (a bottom-k sketch). Documents are read once, whatever their length, and
-their hashes up to the highest one of any sketch are looked up. Partitions by item size would save no
-lookup, as the smallest items need all of these. Hits are then checked by exact containment.
+its smallest shingle hashes (a bottom-k sketch). Items are partitioned by size: the sketches of larger
+items end lower, so a document's hashes are looked up in each partition only up to that partition's
+highest one. Hits are then checked by exact containment.
 """
 
 from __future__ import annotations
@@ -40,14 +40,18 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     wanted = _with_shingles(items.where("item_id IS NOT NULL"), "item_id").select("item_id", F.explode("shingles").alias("hash")).distinct()
     grouped = wanted.groupBy("item_id").agg(F.sort_array(F.collect_list("hash")).alias("hashes"))
     grouped = staged(grouped, "items")
-    sketches = staged(grouped.select("item_id", F.explode(F.slice("hashes", 1, SKETCH)).alias("hash")), "sketches")
-    highest = sketches.agg(F.max("hash")).first()[0]
+    # Sizes in a partition differ by a factor of two at most, so there are a few dozen at the very most.
+    part = F.floor(F.log2(F.size("hashes"))).cast("int").alias("part")
+    sketches = staged(grouped.select("item_id", part, F.explode(F.slice("hashes", 1, SKETCH)).alias("hash")), "sketches")
+    highest = {r["part"]: r["highest"] for r in sketches.groupBy("part").agg(F.max("hash").alias("highest")).collect()}
 
     # An outer explode, as Spark filters an inner one by size first and so computes the arrays twice.
     known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    low = F.filter("shingles", lambda h: h <= F.lit(highest).cast("long"))
+    low = F.filter("shingles", lambda h: h <= F.lit(max(highest.values(), default=None)).cast("long"))
     looked_up = _with_shingles(known, "doc_id").select("doc_id", F.explode_outer(low).alias("hash"))
-    candidates = staged(looked_up.join(sketches, "hash").select("doc_id", "item_id").distinct(), "candidates")
+    parts = F.array(*(F.when(F.col("hash") <= h, F.lit(p)) for p, h in sorted(highest.items()))).cast("array<int>")
+    looked_up = looked_up.select("doc_id", "hash", F.explode(F.array_compact(parts)).alias("part"))
+    candidates = staged(looked_up.join(sketches, ["part", "hash"]).select("doc_id", "item_id").distinct(), "candidates")
 
     texts = known.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
     found = _with_shingles(texts, "doc_id").select("doc_id", F.explode_outer("shingles").alias("hash"))

@@ -144,3 +144,20 @@ def test_items_inside_long_documents(spark):
     assert {(r.doc_id, r.item_id) for r in contained_items(df, table).collect()} == want and len(want) == 12
     assert sorted(r.doc_id or -1 for r in without_items(df, table).collect()) == [-1, 20, 21, 22]
     assert contained_items(df, table.limit(0)).count() == 0
+
+
+def test_items_of_very_different_sizes(spark):
+    """Items of 5 to 5,000 words, each whole in one document, in half in another, and with a tenth of its words changed in a third."""
+    r = random.Random(9)
+    say = lambda n: [f"w{r.randrange(10**6)}" for _ in range(n)]
+    items = {f"i{n}": say(n) for n in (5, 6, 12, 80, 900, 5000)}
+    docs, want = [], set()
+    for k, (item, words) in enumerate(items.items()):
+        changed = [w if i % 60 else "other" for i, w in enumerate(words, 1)]
+        for j, part in enumerate((words, words[: len(words) // 2], changed)):
+            docs.append((10 * k + j, " ".join(say(2000) + part + say(300))))
+            shingles = lambda w: {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
+            if len(shingles(words) & shingles(part)) >= 0.8 * len(shingles(words)):
+                want.add((10 * k + j, item))
+    found = contained_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id string, text string"))
+    assert {(x.doc_id, x.item_id) for x in found.collect()} == want and len(want) == 12
