@@ -1,11 +1,9 @@
 """Column expressions shared by the jobs: date parsing, guarded arithmetic, text cleanup."""
 
 from lookalike.functions.columns import (
-    MONEY,
     parse_date_text,
     ratio_or_zero,
     strip_white_space,
-    zero_if_null,
 )
 
-__all__ = ["MONEY", "parse_date_text", "ratio_or_zero", "strip_white_space", "zero_if_null"]
+__all__ = ["parse_date_text", "ratio_or_zero", "strip_white_space"]

@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "double"
-
 # Every character Python's str.strip() removes: Unicode White_Space plus the
 # four ASCII information separators (0x1C-0x1F).
 _WS_CLASS = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]"
@@ -38,10 +36,6 @@ def parse_date_text(col: Column | str) -> Column:
     )
 
 
-def zero_if_null(col: Column) -> Column:
-    return F.coalesce(col, F.lit(0))
-
-
 def ratio_or_zero(num: Column, den: Column) -> Column:
     """``num / den``, or 0 when the denominator is 0 or NULL."""
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))

@@ -38,17 +38,6 @@ def _quarantine(raw: DataFrame, bad: F.Column, reason: F.Column) -> DataFrame:
     return raw.where(bad).withColumn("reason", reason)
 
 
-def type_snapshots(raw: DataFrame) -> DataFrame:
-    """Typed snapshot rows: the three text dates parsed, nothing else touched."""
-    return raw.withColumns(
-        {
-            "business_date": parse_date_text("business_date"),
-            "open_date": parse_date_text("open_date"),
-            "close_date": parse_date_text("close_date"),
-        }
-    )
-
-
 def latest_load_per_account_day(typed: DataFrame) -> DataFrame:
     """One row per ``(ar_id, business_date)``: the latest load wins.
 
