@@ -8,8 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lookalike.operators import drift, monthly
-from lookalike.operators.household import HH, NUMERIC_FEATURES
+from lookalike.operators import conversion, drift, monthly
+from lookalike.operators.household import NUMERIC_FEATURES
 from lookalike.plans import inputs
 from lookalike.session import scratch_dir
 from lookalike.sources.sinks import stored
@@ -24,6 +24,13 @@ def _month_ends(states: DataFrame) -> list[dt.date]:
     return sorted(r["day"] for r in states.select(F.last_day("month").alias("day")).distinct().collect())
 
 
+def followed_month_ends(states: DataFrame, segs: DataFrame, months: int = 6) -> list[dt.date]:
+    """Month ends with household states for which the segment history covers each of the ``months`` after them."""
+    covered = {r[0] for r in segs.select("business_date").distinct().collect()}
+    following = lambda day: [(pd.Timestamp(day) + pd.offsets.MonthBegin(k)).date() for k in range(1, months + 1)]
+    return [day for day in _month_ends(states) if covered.issuperset(following(day))]
+
+
 def conversion_training_table(spark: SparkSession, root: str, months: int = 6, history: int = 12, out_dir: str | None = None) -> DataFrame:
     """Every past month end's candidates, their features then, and whether they became members within ``months``.
 
@@ -33,17 +40,8 @@ def conversion_training_table(spark: SparkSession, root: str, months: int = 6, h
     """
     out_dir = out_dir or scratch_dir(spark, "conversion_training_table")
     states, segs = household_states(spark, root), stored(inputs.clean_segments(spark, root), "segment_months")
-    covered = {r[0] for r in segs.select("business_date").distinct().collect()}
-    following = lambda day: [(pd.Timestamp(day) + pd.offsets.MonthBegin(k)).date() for k in range(1, months + 1)]
-    ends = [day for day in _month_ends(states) if covered.issuperset(following(day))]
-    table = monthly.features_at(states, ends, inputs.product_map(spark, root))
-    seen = states.groupBy(HH).agg(F.min("first_date").alias("first_seen"))
-    member = segs.where("is_member").groupBy(HH).agg(F.min("business_date").alias("since"), F.min_by("member_segment", "business_date").alias("segment"))
-    known = table.join(seen, HH).where(F.col("first_seen") <= F.add_months("as_of", -history)).join(member, HH, "left")
-    candidates = known.where(F.col("since").isNull() | (F.col("since") > F.col("as_of")))
-    converted = F.coalesce(F.col("since") <= F.add_months(F.trunc("as_of", "month"), months), F.lit(False))
-    features = [c for c in table.columns if c not in ("as_of", HH)]
-    result = candidates.select("as_of", HH, converted.cast("int").alias("converted"), F.when(converted, F.col("segment")).alias("converted_segment"), *features)
+    table = monthly.features_at(states, followed_month_ends(states, segs, months), inputs.product_map(spark, root))
+    result = conversion.month_end_candidates(table, states, segs, months, history)
     result.hint("rebalance", "as_of").write.mode("errorifexists").partitionBy("as_of").parquet(out_dir)
     return spark.read.schema(result.schema).parquet(out_dir).select(*result.columns)
 

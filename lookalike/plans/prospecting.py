@@ -60,15 +60,20 @@ def read_cohorts(spark: SparkSession, root: str, as_of: str | dt.date) -> Cohort
     return found
 
 
-def list_segment(found: Cohorts, segment: str, k: int = 10, n: int = 1000, seed: int = 42) -> tuple[DataFrame, prospects.ClusterFit]:
-    """The top ``n`` candidates for one segment, with their cluster's profile, and the fitted clusters.
+def similarities(found: Cohorts, segment: str, k: int = 10, seed: int = 42) -> tuple[DataFrame, prospects.ClusterFit]:
+    """All candidates with their most similar cluster of the segment's members, and the fitted clusters.
 
     A segment with fewer members than ``k`` gets as many clusters as it has members.
     """
     members, size = found.members[segment]
     fit = prospects.cluster_members(members, found.features, k=min(k, size), seed=seed)
-    profile = prospects.cluster_profile(fit.model.transform(members))
-    scored = prospects.nearest_cluster(prospects.cosine_scores(prospects.scaled_array(fit, found.candidates), fit.centroids))
+    return prospects.nearest_cluster(prospects.cosine_scores(prospects.scaled_array(fit, found.candidates), fit.centroids)), fit
+
+
+def list_segment(found: Cohorts, segment: str, k: int = 10, n: int = 1000, seed: int = 42) -> tuple[DataFrame, prospects.ClusterFit]:
+    """The top ``n`` candidates for one segment, with their cluster's profile, and the fitted clusters."""
+    scored, fit = similarities(found, segment, k, seed)
+    profile = prospects.cluster_profile(fit.model.transform(found.members[segment][0]))
     listed = prospects.top_prospects(scored, profile, n).withColumn("segment", F.lit(segment))
     return listed.select("segment", *[c for c in listed.columns if c != "segment"]), fit
 
