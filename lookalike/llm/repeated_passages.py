@@ -91,6 +91,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     parts = known.mapInArrow(_chunk_batches, "doc_id long, start int, end int, words int, digest long, again boolean")
     parts = staged(parts, "chunks")
     first = parts.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    # Spark splits a frequent digest among tasks only where neither side of the join is an aggregate by digest.
+    first = staged(first, "first_chunks")
     later = parts.join(first, "digest").where("doc_id > first_doc_id OR again").select("doc_id", "start", "end", "words", "first_doc_id").distinct()
     line = Window.partitionBy("doc_id").orderBy("start", "end")
     begins = (F.col("start") > F.coalesce(F.lag("end").over(line), F.lit(-1))).cast("int")
