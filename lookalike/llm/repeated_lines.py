@@ -71,7 +71,8 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, removed:
     """``docs`` with later copies of repeated line runs deleted from ``text``, and a column that counts deleted lines.
 
     A run counts from ``min_words`` words on. Its first copy, by doc_id and then by line, stays; all
-    others go, within a document too. Lines are equal when they differ in trailing spaces at most. Blank
+    others go, within a document too. Where copies overlap, as in a few lines written over and over, the
+    lines before the second copy stay. Lines are equal when they differ in trailing spaces at most. Blank
     lines don't tell runs apart; they go where no line next to them stays.
     Null and empty texts stay as they are, and so do texts of rows without doc_id, which count as the
     first. Rows that repeat doc_id and text are the same document and keep the same lines. The count
@@ -80,7 +81,9 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, removed:
     runs = staged(_prefixes(docs.select("doc_id", "text"), min_words), "line_runs")
     place = F.struct("doc_id", "start")
     first = runs.groupBy("name", "lines").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-    later = runs.join(first.select("name", "lines", "first"), ["name", "lines"]).where(place > F.col("first"))
+    # Spark splits a frequent run among tasks only where neither side of the join is an aggregate by name.
+    first = staged(first.select("name", "lines", "first"), "first_runs")
+    later = runs.join(first, ["name", "lines"]).where(place > F.col("first"))
     gone = later.select("doc_id", "version", F.explode(F.sequence(F.col("start"), F.col("start") + F.col("lines") - 1)).alias("line"))
     names = ("cut_id", "cut_version", "cut_lines", "all_lines", "filled_lines", "kept_lines", removed)
     id_, version, cut, lines, filled, kept, count = (free_name(docs, n) for n in names)
