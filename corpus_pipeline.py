@@ -17,7 +17,11 @@ from lookalike.llm.queries import document_scores
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that the quality classifier rejects; rows without doc_id stay."""
+    """Drops documents that the quality classifier rejects.
+
+    Null and empty texts are scored as texts without words. Rows without doc_id stay, and of rows that
+    repeat a doc_id all go if one is rejected.
+    """
     rejected = document_scores(docs, spark.read.parquet(f"{folder}/labels.parquet")).where("predicted = 0")
     return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
@@ -33,15 +37,17 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keeps one document of each group of near duplicates, as ``near_duplicates.keep_one_of_each`` defines it."""
     return near_duplicates.keep_one_of_each(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drops documents that hold an item of the folder's benchmark table; null and empty texts stay."""
     return decontamination.without_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str, weights: Mapping[str | None, float] | None = None) -> DataFrame:
-    """The texts that the mix takes, by weight of their sources."""
+    """The texts that the mix takes, by weight of their sources; null and empty texts hold nothing to take."""
     mixed = mixing.mixed_texts(docs, weights)
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else mixed
 
