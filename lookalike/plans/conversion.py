@@ -59,5 +59,5 @@ def compare_prospect_methods(
     best = reduce(DataFrame.unionByName, scores).groupBy(HH).agg(F.max("score").alias("score"))
     similar = conversion.with_place(found.candidates.select(HH).join(best, HH, "left"), "score", "place")
     ranked = similar.select(HH, "place", F.lit("similarity").alias("method")).unionByName(chances.withColumn("method", F.lit("conversion_model")))
-    joined = segments.converting_candidates(inputs.clean_snapshots(spark, root), inputs.clean_segments(spark, root), as_of, months)
+    joined = segments.converting_candidates(found.seen, inputs.clean_segments(spark, root), as_of, months)
     return conversion.captured_by_size(ranked, joined, sizes)
