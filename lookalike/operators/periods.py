@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lookalike.operators.household import BAL, HH, LEDGER, as_date, cut_off
@@ -60,6 +60,17 @@ def hh_recent_openings(
     return spine.join(counts, HH, "left").fillna(0, subset=[f"opened_{n}d" for n in days])
 
 
+def recent_opening_counts(as_of: str | dt.date, days=(30, 90, 180, 365)) -> list[Column]:
+    """The counts of ``hh_recent_openings`` as aggregates over a household's rows, for ``household_feature_table``.
+
+    A household has at most one pair per product and day of the widest period, whatever its number of rows.
+    """
+    since = lambda n: F.date_sub(F.lit(as_date(as_of)), n)
+    recent = F.col("open_date").between(since(max(days)), since(0))
+    pairs = F.collect_set(F.when(recent, F.struct("product_std", "open_date")))
+    return [F.size(F.filter(pairs, lambda p: p["open_date"] >= since(n))).cast("bigint").alias(f"opened_{n}d") for n in days]
+
+
 def hh_revenue_features(revenue: DataFrame, as_of: str | dt.date = "2023-12-31", days=(90, 180)) -> DataFrame:
     """Revenue sum, max and min, and the mean of the trailing 90 and 180 days.
 

@@ -89,6 +89,13 @@ def test_recent_openings_count_distinct_pairs(spark):
     assert got[6].opened_365d == 0
 
 
+def test_openings_can_be_counted_along_with_the_features(spark, sf0001):
+    snaps, products = inputs.clean_snapshots(spark, sf0001), inputs.product_map(spark, sf0001)
+    apart = periods.hh_recent_openings(snaps, products, "2023-12-31")
+    table = household.household_feature_table(snaps, products, "2023-12-31", more=periods.recent_opening_counts("2023-12-31"))
+    assert sorted(table.select(*apart.columns).collect()) == sorted(apart.collect())
+
+
 def test_latest_snapshot_rows_empty_before_data(spark, sf0001):
     snaps = inputs.clean_snapshots(spark, sf0001)
     assert periods.latest_snapshot_rows(snaps, "1990-01-01").count() == 0
