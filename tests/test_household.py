@@ -2,8 +2,9 @@ import datetime as dt
 import math
 
 import pandas as pd
+from pyspark.sql import functions as F
 
-from lookalike.operators import household, periods
+from lookalike.operators import household, monthly, periods
 from lookalike.plans import inputs
 from lookalike.sources import ingest
 from tests.oracle import assert_frames_match, run
@@ -101,3 +102,9 @@ def test_latest_snapshot_rows_empty_before_data(spark, sf0001):
     assert periods.latest_snapshot_rows(snaps, "1990-01-01").count() == 0
     rows = periods.latest_snapshot_rows(snaps, "2023-12-31").collect()
     assert len({r.business_date for r in rows}) == 1
+
+
+def test_features_read_the_snapshots_once(spark, sf0001):
+    snaps, products = spark.read.parquet(f"{sf0001}/account_snapshots.parquet").withColumns({c: F.to_date("load_ts") for c in ("business_date", "open_date")}), pm(spark)
+    for table in (household.household_feature_table(snaps, products, "2023-12-31"), monthly.monthly_states(snaps, products)):
+        assert table._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
