@@ -87,3 +87,10 @@ def test_worklists_hold_the_whole_current_list(spark, sf0001, tmp_run):
     key = ["segment", HH, "prospect_rank"]
     assert {tuple(r) for r in listed.select(*key).collect()} == {tuple(r) for r in current.select(*key).collect()}
     assert listed.where("size(reasons) <> 3 OR officer_rank IS NULL").isEmpty() and rows.groupBy("segment", HH).count().where("count > 1").isEmpty()
+
+
+def test_worklists_clean_the_snapshots_once(spark, sf0001, tmp_run, monkeypatch):
+    cleaned, clean = [], inputs.clean_snapshots
+    monkeypatch.setattr(inputs, "clean_snapshots", lambda *a: cleaned.append(a) or clean(*a))
+    advisor_worklists(spark, sf0001, "2023-06-30", store=tmp_run)
+    assert len(cleaned) == 1
