@@ -8,11 +8,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lookalike.functions import parse_date_text
 from lookalike.operators import conversion, drift, monthly
 from lookalike.operators.household import NUMERIC_FEATURES
 from lookalike.plans import inputs
 from lookalike.session import scratch_dir
 from lookalike.sources.sinks import stored
+from lookalike.sources.tables import ACCOUNT_SNAPSHOTS, read_table
 
 
 def household_states(spark: SparkSession, root: str) -> DataFrame:
@@ -48,6 +50,8 @@ def conversion_training_table(spark: SparkSession, root: str, months: int = 6, h
 
 def monthly_feature_shifts(spark: SparkSession, root: str) -> DataFrame:
     """How far each household feature moved between any two month ends, from one stored summary per month end and feature."""
-    states = household_states(spark, root)
-    table = monthly.features_at(states, _month_ends(states), inputs.product_map(spark, root))
+    snaps, products = inputs.clean_snapshots(spark, root), inputs.product_map(spark, root)
+    days = read_table(spark, root, ACCOUNT_SNAPSHOTS).select(parse_date_text("business_date").alias("month")).where("month IS NOT NULL")
+    # Features are merged from the states in the same job, where each household's are together already.
+    table = monthly.features_at(monthly.monthly_states(snaps, products), _month_ends(days), products)
     return drift.shifts(stored(drift.summaries(table, NUMERIC_FEATURES), "feature_summaries"))

@@ -66,3 +66,10 @@ def test_shifts_from_summaries_are_close_to_exact(spark):
             values = np.concatenate((periods[a], periods[b]))
             exact = max(abs((periods[a] <= v).mean() - (periods[b] <= v).mean()) for v in values)
             assert abs(shift - exact) <= 0.02
+
+
+def test_shifts_store_summaries_only(spark, sf0001, monkeypatch):
+    kept = []
+    monkeypatch.setattr(history, "stored", lambda df, purpose: kept.append(purpose) or stored(df, purpose))
+    assert set(history.monthly_feature_shifts(spark, sf0001).columns) >= {"earlier", "later", "shift"}
+    assert kept == ["feature_summaries"]
