@@ -119,3 +119,9 @@ def test_segment_history_normalizes_codes(spark):
 def test_large_product_maps_load(spark):
     raw = spark.range(100_001).selectExpr("concat('p', id) AS prd_name", "'Savings' AS standardized_prd_name")
     assert ingest.load_product_map(raw.unionByName(raw.limit(5))).count() == 100_001
+
+
+def test_snapshots_are_shuffled_with_parsed_dates(spark):
+    clean, _ = ingest.ingest_account_snapshots(spark.createDataFrame([], SNAP_SCHEMA))
+    plan = clean._jdf.queryExecution().analyzed().toString()
+    assert plan.index("RepartitionByExpression") < plan.index("RLIKE")
