@@ -94,3 +94,10 @@ def test_worklists_clean_the_snapshots_once(spark, sf0001, tmp_run, monkeypatch)
     monkeypatch.setattr(inputs, "clean_snapshots", lambda *a: cleaned.append(a) or clean(*a))
     advisor_worklists(spark, sf0001, "2023-06-30", store=tmp_run)
     assert len(cleaned) == 1
+
+
+def test_both_ranking_methods_share_one_pass_over_the_snapshots(spark, sf0001, monkeypatch):
+    calls, clean = [], inputs.clean_snapshots
+    monkeypatch.setattr(inputs, "clean_snapshots", lambda *a: calls.append(a) or clean(*a))
+    assert jobs.compare_prospect_methods(spark, sf0001, sizes=(10,)).count() == 2
+    assert len(calls) == 1
